@@ -157,3 +157,77 @@ def category_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     from larder.plans.pipeline import run_single_gold
 
     return run_single_gold(spark, sf_dir, "category_summary")
+
+
+# --- reference SQL (DuckDB) used by the tests to cross-check the plans above -------------------
+def _with_silver(body: str) -> str:
+    from larder.plans.silver import INVENTORY_SILVER_SQL, SHIPMENTS_SILVER_SQL
+
+    return f"WITH shipments_silver AS ({SHIPMENTS_SILVER_SQL}), inventory_silver AS ({INVENTORY_SILVER_SQL})\n{body}"
+
+
+def _cents(col: str) -> str:
+    return f"CAST(round({col} * 100) AS BIGINT)"
+
+
+def _half_even_div(p: str, q: str) -> str:
+    return f"CAST(round_even(CAST({p} AS DECIMAL(38, 6)) / {q}, 0) AS BIGINT)"
+
+
+SUPPLIER_PERFORMANCE_SQL = _with_silver(f"""
+SELECT supplier,
+       CAST(count(shipment_id) AS BIGINT) AS total_shipments,
+       CAST(count(*) FILTER (WHERE status = 'Delivered') AS BIGINT) AS delivered_count,
+       CAST(count(*) FILTER (WHERE status = 'Delayed') AS BIGINT) AS delayed_count,
+       round_even(avg(transit_days) * 10, 0) / 10 AS avg_transit_days,
+       {_half_even_div(f"sum({_cents('freight_cost_usd')})", "count(freight_cost_usd)")} / 100.0 AS avg_freight_cost_usd,
+       coalesce(sum({_cents('freight_cost_usd')}), 0) / 100.0 AS total_freight_cost,
+       CAST(sum(quantity_units) AS BIGINT) AS total_units_shipped,
+       round_even(count(*) FILTER (WHERE status = 'Delivered') / nullif(count(shipment_id), 0) * 100 * 10, 0) / 10
+           AS delivery_rate_pct
+FROM shipments_silver GROUP BY supplier
+""")
+
+WAREHOUSE_INVENTORY_HEALTH_SQL = _with_silver(f"""
+SELECT warehouse,
+       CAST(count(DISTINCT product_code) AS BIGINT) AS total_skus,
+       CAST(sum(stock_units) AS BIGINT) AS total_stock_units,
+       coalesce(sum({_cents('total_inventory_value')}), 0) / 100.0 AS total_inventory_value,
+       CAST(count(*) FILTER (WHERE needs_reorder) AS BIGINT) AS skus_needing_reorder,
+       round_even(avg(stock_units) * 10, 0) / 10 AS avg_stock_per_sku,
+       {_half_even_div(f"sum({_cents('unit_cost_usd')})", "count(unit_cost_usd)")} / 100.0 AS avg_unit_cost,
+       round_even(count(*) FILTER (WHERE needs_reorder) / nullif(count(DISTINCT product_code), 0) * 100 * 10, 0) / 10
+           AS reorder_alert_pct
+FROM inventory_silver GROUP BY warehouse
+""")
+
+ROUTE_ANALYSIS_SQL = _with_silver(f"""
+SELECT origin_warehouse, dest_warehouse,
+       CAST(count(shipment_id) AS BIGINT) AS shipment_count,
+       CAST(sum(quantity_units) AS BIGINT) AS total_units,
+       {_half_even_div(f"sum({_cents('freight_cost_usd')})", "count(freight_cost_usd)")} / 100.0 AS avg_freight_cost,
+       coalesce(sum({_cents('freight_cost_usd')}), 0) / 100.0 AS total_freight_cost,
+       round_even(avg(transit_days) * 10, 0) / 10 AS avg_transit_days,
+       CAST(count(*) FILTER (WHERE status = 'Delayed') AS BIGINT) AS delayed_shipments,
+       origin_warehouse || ' -> ' || dest_warehouse AS route
+FROM shipments_silver GROUP BY origin_warehouse, dest_warehouse
+""")
+
+CATEGORY_SUMMARY_SQL = _with_silver(f"""
+SELECT coalesce(s.category, i.category) AS category,
+       s.total_shipments, s.total_units_shipped, s.total_freight_cost, s.avg_transit_days,
+       i.total_stock_value, i.total_skus, i.skus_needing_reorder
+FROM (SELECT category,
+             CAST(count(shipment_id) AS BIGINT) AS total_shipments,
+             CAST(sum(quantity_units) AS BIGINT) AS total_units_shipped,
+             coalesce(sum({_cents('freight_cost_usd')}), 0) / 100.0 AS total_freight_cost,
+             round_even(avg(transit_days) * 10, 0) / 10 AS avg_transit_days
+      FROM shipments_silver GROUP BY category) s
+FULL OUTER JOIN
+     (SELECT category,
+             coalesce(sum({_cents('total_inventory_value')}), 0) / 100.0 AS total_stock_value,
+             CAST(count(DISTINCT product_code) AS BIGINT) AS total_skus,
+             CAST(count(*) FILTER (WHERE needs_reorder) AS BIGINT) AS skus_needing_reorder
+      FROM inventory_silver GROUP BY category) i
+ON s.category = i.category
+""")

@@ -129,3 +129,47 @@ def supplier_scorecard_entry(
     Pass `refreshed_at` to make repeated calls return identical rows.
     """
     return scorecard(_silver_shipments(spark, sf_dir), refreshed_at)
+
+
+# --- reference SQL (DuckDB) used by the tests to cross-check the plans above -------------------
+def _with_silver(body: str) -> str:
+    from larder.plans.silver import INVENTORY_SILVER_SQL, SHIPMENTS_SILVER_SQL
+
+    return f"WITH shipments_silver AS ({SHIPMENTS_SILVER_SQL}), inventory_silver AS ({INVENTORY_SILVER_SQL})\n{body}"
+
+
+STG_SHIPMENTS_REFERENCE_SQL = _with_silver("""
+SELECT shipment_id, product_code, product_name, brand, supplier, status, origin_warehouse,
+       dest_warehouse, quantity_units, freight_cost_usd, unit_weight_kg, transit_days,
+       CAST(ship_date AS DATE) AS ship_date, CAST(expected_delivery AS DATE) AS expected_delivery_date,
+       category
+FROM shipments_silver WHERE shipment_id IS NOT NULL AND freight_cost_usd > 0
+""")
+
+STG_INVENTORY_REFERENCE_SQL = _with_silver("""
+SELECT warehouse, product_code, product_name, brand, category, supplier, stock_units, reorder_point,
+       unit_cost_usd, total_inventory_value, needs_reorder, CAST(snapshot_date AS DATE) AS snapshot_date
+FROM inventory_silver WHERE product_code IS NOT NULL
+""")
+
+# Exact decimal ratios rounded half away from zero (DuckDB's ROUND on DECIMAL).
+SCORECARD_SQL = _with_silver("""
+SELECT supplier,
+       CASE WHEN rate >= 80 THEN 'A - Excellent' WHEN rate >= 60 THEN 'B - Good'
+            WHEN rate >= 40 THEN 'C - Average' ELSE 'D - Poor' END AS supplier_grade,
+       total_shipments, total_units_shipped, delivered, delayed,
+       CAST(rate AS DOUBLE) AS delivery_rate_pct,
+       CAST(round(CAST(delayed AS DECIMAL(38, 0)) * 100 / total_shipments, 1) AS DOUBLE) AS delay_rate_pct,
+       CAST(round(CAST(transit_sum AS DECIMAL(38, 0)) / nullif(transit_n, 0), 1) AS DOUBLE) AS avg_transit_days,
+       CAST(round(CAST(cents AS DECIMAL(38, 0)) / nullif(priced, 0), 0) AS DOUBLE) / 100 AS avg_freight_cost_usd,
+       cents / 100.0 AS total_freight_spend
+FROM (SELECT supplier,
+             CAST(count(*) AS BIGINT) AS total_shipments,
+             CAST(sum(quantity_units) AS BIGINT) AS total_units_shipped,
+             CAST(count(*) FILTER (WHERE status = 'Delivered') AS BIGINT) AS delivered,
+             CAST(count(*) FILTER (WHERE status = 'Delayed') AS BIGINT) AS delayed,
+             round(CAST(count(*) FILTER (WHERE status = 'Delivered') AS DECIMAL(38, 0)) * 100 / count(*), 1) AS rate,
+             sum(transit_days) AS transit_sum, count(transit_days) AS transit_n,
+             sum(CAST(round(freight_cost_usd * 100) AS BIGINT)) AS cents, count(freight_cost_usd) AS priced
+      FROM shipments_silver GROUP BY supplier) agg
+""")

@@ -207,3 +207,105 @@ def silver_row_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
         records.shipment_records(spark, sf_dir),
         records.inventory_records(spark, sf_dir),
     )
+
+
+# --- reference SQL (DuckDB) used by the tests to cross-check the plans above -------------------
+# White space is the Unicode separators plus the ASCII/C1 controls that Python treats as space.
+_WS = r"[\p{Z}\t\n\x0b\x0c\r\x1c-\x1f\x{85}]"
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?"
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_number(expr: str) -> str:
+    s = _sql_strip(expr)
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '{_NUM}') AND isfinite(TRY_CAST({s} AS DOUBLE)) "
+        f"THEN TRY_CAST({s} AS DOUBLE) END)"
+    )
+
+
+def _sql_whole(expr: str) -> str:
+    return f"coalesce(TRY_CAST(trunc({_sql_number(expr)}) AS BIGINT), 0)"
+
+
+def _sql_money(expr: str) -> str:
+    return f"(round_even({_sql_number(expr)} * 100, 0) / 100)"
+
+
+def _sql_ts(expr: str) -> str:
+    return f"(CASE WHEN regexp_full_match({expr}, '{_DT}') THEN TRY_CAST({expr} AS TIMESTAMP) END)"
+
+
+def _sql_tags(expr: str) -> str:
+    return (
+        f"coalesce(CASE WHEN json_valid({expr}) AND json_type({expr}::JSON) = 'ARRAY' "
+        f"THEN array_to_string(TRY_CAST({expr}::JSON AS VARCHAR[]), ', ') END, {expr}, '')"
+    )
+
+
+PRODUCTS_SILVER_SQL = f"""
+SELECT code AS product_code,
+       {_sql_strip("coalesce(product_name, 'Unknown')")} AS product_name,
+       {_sql_strip("coalesce(brands, 'Unknown')")} AS brand,
+       {_sql_strip("coalesce(quantity, 'Unknown')")} AS quantity,
+       {_sql_strip("coalesce(packaging, 'Unknown')")} AS packaging,
+       {_sql_tags("categories_tags")} AS categories_tags,
+       {_sql_tags("countries_tags")} AS countries_tags,
+       {_sql_tags("labels_tags")} AS labels_tags
+FROM product_records
+WHERE code IS NOT NULL AND code <> '' AND product_name IS NOT NULL AND product_name <> ''
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY ingest_seq) = 1
+"""
+
+SHIPMENTS_TYPED_SQL = f"""
+SELECT shipment_id, product_code, product_name, brand,
+       {_sql_whole("quantity_units")} AS quantity_units,
+       coalesce(origin_warehouse, 'Unknown') AS origin_warehouse,
+       coalesce(dest_warehouse, 'Unknown') AS dest_warehouse,
+       coalesce(supplier, 'Unknown') AS supplier,
+       CASE WHEN status IN ('In Transit', 'Delivered', 'Pending', 'Delayed', 'Processing')
+            THEN status ELSE 'Unknown' END AS status,
+       {_sql_ts("ship_date")} AS ship_date,
+       {_sql_ts("expected_delivery")} AS expected_delivery,
+       {_sql_money("unit_weight_kg")} AS unit_weight_kg,
+       {_sql_money("freight_cost_usd")} AS freight_cost_usd,
+       {_sql_strip("coalesce(category, 'Uncategorized')")} AS category,
+       packaging, extracted_at,
+       CAST(floor(date_diff('microsecond', {_sql_ts("ship_date")}, {_sql_ts("expected_delivery")})
+                  / 86400000000) AS BIGINT) AS transit_days,
+       run_stamp, ingest_seq
+FROM shipment_records
+"""
+
+SHIPMENTS_SILVER_SQL = f"""
+SELECT * EXCLUDE (run_stamp, ingest_seq)
+FROM ({SHIPMENTS_TYPED_SQL}) AS typed
+WHERE origin_warehouse <> dest_warehouse
+"""
+
+INVENTORY_TYPED_SQL = f"""
+SELECT {_sql_ts("snapshot_date")} AS snapshot_date,
+       coalesce(warehouse, 'Unknown') AS warehouse,
+       product_code, product_name, brand,
+       {_sql_strip("coalesce(category, 'Uncategorized')")} AS category,
+       {_sql_whole("stock_units")} AS stock_units,
+       {_sql_whole("reorder_point")} AS reorder_point,
+       {_sql_money("unit_cost_usd")} AS unit_cost_usd,
+       coalesce(supplier, 'Unknown') AS supplier,
+       extracted_at,
+       round_even({_sql_whole("stock_units")} * {_sql_money("unit_cost_usd")} * 100, 0) / 100
+           AS total_inventory_value,
+       {_sql_whole("stock_units")} <= {_sql_whole("reorder_point")} AS needs_reorder,
+       run_stamp, ingest_seq
+FROM inventory_records
+"""
+
+INVENTORY_SILVER_SQL = f"""
+SELECT * EXCLUDE (run_stamp, ingest_seq)
+FROM ({INVENTORY_TYPED_SQL}) AS typed
+QUALIFY row_number() OVER (PARTITION BY warehouse, product_code, snapshot_date ORDER BY ingest_seq) = 1
+"""
