@@ -63,9 +63,9 @@ def staged_inventory(silver_inventory: DataFrame) -> DataFrame:
     )
 
 
-def scorecard(silver_shipments: DataFrame, refreshed_at: _dt.datetime | None = None) -> DataFrame:
-    """Graded supplier scorecard, best delivery rate first (ties by supplier name)."""
-    agg = silver_shipments.groupBy("supplier").agg(
+def scorecard_aggregates(silver_shipments: DataFrame) -> DataFrame:
+    """Per-supplier counts and integer sums the scorecard is derived from (mergeable across batches)."""
+    return silver_shipments.groupBy("supplier").agg(
         F.count(F.lit(1)).alias("total_shipments"),
         F.sum("quantity_units").alias("total_units_shipped"),
         F.count_if(F.col("status") == "Delivered").alias("delivered"),
@@ -75,24 +75,30 @@ def scorecard(silver_shipments: DataFrame, refreshed_at: _dt.datetime | None = N
         F.sum(to_cents(F.col("freight_cost_usd"))).alias("_cents"),
         F.count("freight_cost_usd").alias("_priced"),
     )
+
+
+def scorecard_from_aggregates(agg: DataFrame, refreshed_at: _dt.datetime | None = None) -> DataFrame:
+    """Rates, means, grade and refresh time from per-supplier aggregates (unordered)."""
     stamp = F.current_timestamp() if refreshed_at is None else F.lit(refreshed_at).cast("timestamp")
     rate = ratio_pct_half_away(F.col("delivered"), F.col("total_shipments"))
-    return (
-        agg.withColumn("delivery_rate_pct", rate)
-        .select(
-            "supplier",
-            supplier_grade(F.col("delivery_rate_pct")).alias("supplier_grade"),
-            "total_shipments", "total_units_shipped", "delivered", "delayed", "delivery_rate_pct",
-            ratio_pct_half_away(F.col("delayed"), F.col("total_shipments")).alias("delay_rate_pct"),
-            mean_half_away(F.col("_transit_sum"), F.col("_transit_n"), 1).alias("avg_transit_days"),
-            mean_cents_half_away(F.col("_cents"), F.col("_priced")).alias("avg_freight_cost_usd"),
-            cents_to_amount(F.col("_cents")).alias("total_freight_spend"),
-            stamp.alias("mart_refreshed_at"),
-        )
-        .orderBy(F.desc("delivery_rate_pct"), F.asc("supplier"))
+    return agg.withColumn("delivery_rate_pct", rate).select(
+        "supplier",
+        supplier_grade(F.col("delivery_rate_pct")).alias("supplier_grade"),
+        "total_shipments", "total_units_shipped", "delivered", "delayed", "delivery_rate_pct",
+        ratio_pct_half_away(F.col("delayed"), F.col("total_shipments")).alias("delay_rate_pct"),
+        mean_half_away(F.col("_transit_sum"), F.col("_transit_n"), 1).alias("avg_transit_days"),
+        mean_cents_half_away(F.col("_cents"), F.col("_priced")).alias("avg_freight_cost_usd"),
+        cents_to_amount(F.col("_cents")).alias("total_freight_spend"),
+        stamp.alias("mart_refreshed_at"),
     )
 
 
+def scorecard(silver_shipments: DataFrame, refreshed_at: _dt.datetime | None = None) -> DataFrame:
+    """Graded supplier scorecard, best delivery rate first (ties by supplier name)."""
+    derived = scorecard_from_aggregates(scorecard_aggregates(silver_shipments), refreshed_at)
+    return derived.orderBy(F.desc("delivery_rate_pct"), F.asc("supplier"))
+
+
 # --- jobs over a landed table folder -------------------------------------------------------------
 
 def _silver_shipments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,0 +1,55 @@
+"""Keyed tables kept as one full version per micro-batch.
+
+`<table>/batch=<id>/` holds the whole table after batch `id`; `<table>/_committed/batch=<id>/`
+marks it complete. A batch reads the newest committed version below its own id, so replaying a
+batch (after a failure between the write and the checkpoint commit) rewrites the same version
+from the same input. The stored table is bounded by the number of keys, not by rows streamed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from larder.sources.snapshots import glob_exists
+
+COMMITTED = "_committed"
+_MARK = StructType([StructField("rows", LongType(), False), StructField("batch", LongType(), False)])
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    if not glob_exists(spark, f"{table_dir}/{COMMITTED}/batch=*"):
+        return spark.createDataFrame([], _MARK)
+    return spark.read.schema(_MARK).json(f"{table_dir}/{COMMITTED}")
+
+
+def latest_batch(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    marks = committed_batches(spark, table_dir)
+    if below is not None:
+        marks = marks.where(F.col("batch") < below)
+    row = marks.agg(F.max("batch").alias("b")).first()
+    return None if row is None or row["b"] is None else int(row["b"])
+
+
+def read_version(spark: SparkSession, table_dir: str, batch: int) -> DataFrame:
+    return spark.read.parquet(f"{table_dir}/batch={batch}")
+
+
+def read_latest(spark: SparkSession, table_dir: str, empty: DataFrame) -> DataFrame:
+    b = latest_batch(spark, table_dir)
+    return empty if b is None else read_version(spark, table_dir, b)
+
+
+def write_version(spark: SparkSession, df: DataFrame, table_dir: str, batch: int) -> None:
+    from pyspark.sql import Observation
+
+    obs = Observation(f"version_{batch}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
+    mark = spark.createDataFrame([(int(obs.get["rows"]), int(batch))], _MARK)
+    (
+        mark.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .json(f"{table_dir}/{COMMITTED}")
+    )
