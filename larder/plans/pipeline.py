@@ -171,10 +171,15 @@ def run_single_silver(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def run_single_gold(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One Gold table built from a fresh Silver run, read back from its Gold snapshot."""
+    """One Gold table planned straight from the landed records, written as its own Gold snapshot."""
     lake = lake_root(spark)
-    silver_job(spark, sf_dir, lake, tables=("shipments", "inventory"))
-    run_id, _ = gold_job(spark, lake, tables=[name])
+    stamp = now_iso()
+    shipments = clean_shipments(records.shipment_records(spark, sf_dir), stamp)
+    inventory = clean_inventory(records.inventory_records(spark, sf_dir), stamp)
+    built = gold_plans.build_gold(shipments, inventory, stamp)
+    run_id = new_run_id()
+    rows = snapshots.write_table(built[name], f"{lake}/gold", run_id, name)
+    snapshots.mark_complete(spark, f"{lake}/gold", run_id, {name: rows})
     return snapshots.read_table(spark, f"{lake}/gold", run_id, name)
 
 
