@@ -163,3 +163,13 @@ def latest_run_per_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
         "shipments": records.shipment_records(spark, sf_dir),
         "inventory": records.inventory_records(spark, sf_dir),
     })
+
+
+# --- reference SQL (DuckDB) used by the tests to cross-check the plans above -------------------
+LATEST_RUN_PER_DATASET_SQL = " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, max(run_stamp) AS latest_run_stamp,
+       CAST(count(*) FILTER (WHERE run_stamp = (SELECT max(run_stamp) FROM {table})) AS BIGINT) AS records,
+       CAST(count(DISTINCT run_stamp) - 1 AS BIGINT) AS earlier_runs
+FROM {table}"""
+    for dataset, table in (("products", "product_records"), ("shipments", "shipment_records"), ("inventory", "inventory_records"))
+)

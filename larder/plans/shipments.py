@@ -311,3 +311,42 @@ def approx_heavy_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_transit_percentiles_by_route(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transit_percentiles(_silver(spark, sf_dir))
+
+
+# --- reference SQL (DuckDB) used by the tests to cross-check the plans above -------------------
+def _with_silver(body: str) -> str:
+    from larder.plans.silver import SHIPMENTS_SILVER_SQL
+
+    return f"WITH shipments_silver AS ({SHIPMENTS_SILVER_SQL})\n{body}"
+
+
+DAILY_SHIPMENT_VOLUME_SQL = _with_silver("""
+SELECT CAST(ship_date AS DATE) AS ship_day,
+       CAST(count(*) AS BIGINT) AS shipments,
+       CAST(sum(quantity_units) AS BIGINT) AS units,
+       coalesce(sum(CAST(round(freight_cost_usd * 100) AS BIGINT)), 0) / 100.0 AS freight,
+       CAST(count(*) FILTER (WHERE status = 'Delivered') AS BIGINT) AS delivered
+FROM shipments_silver WHERE ship_date IS NOT NULL GROUP BY 1
+""")
+
+WAREHOUSE_FLOW_SQL = _with_silver("""
+SELECT warehouse,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS outbound_shipments, CAST(coalesce(o.u, 0) AS BIGINT) AS outbound_units,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS inbound_shipments, CAST(coalesce(i.u, 0) AS BIGINT) AS inbound_units,
+       CAST(coalesce(i.u, 0) - coalesce(o.u, 0) AS BIGINT) AS net_units
+FROM (SELECT origin_warehouse AS warehouse, count(*) AS n, sum(quantity_units) AS u FROM shipments_silver GROUP BY 1) o
+FULL OUTER JOIN (SELECT dest_warehouse AS warehouse, count(*) AS n, sum(quantity_units) AS u FROM shipments_silver GROUP BY 1) i
+USING (warehouse)
+""")
+
+SUPPLIER_STATUS_PIVOT_SQL = _with_silver("""
+SELECT supplier,
+       CAST(count(*) FILTER (WHERE status = 'In Transit') AS BIGINT) AS in_transit,
+       CAST(count(*) FILTER (WHERE status = 'Delivered') AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE status = 'Pending') AS BIGINT) AS pending,
+       CAST(count(*) FILTER (WHERE status = 'Delayed') AS BIGINT) AS delayed,
+       CAST(count(*) FILTER (WHERE status = 'Processing') AS BIGINT) AS processing,
+       CAST(count(*) FILTER (WHERE status = 'Unknown') AS BIGINT) AS unknown,
+       CAST(count(*) AS BIGINT) AS total
+FROM shipments_silver GROUP BY supplier
+""")
