@@ -1,12 +1,13 @@
 """Where jobs write: a lake folder under the cluster's shared checkpoint directory, and run ids.
 
 The shared folder comes from the session (`spark.checkpoint.dir`, or the SparkContext checkpoint
-directory). Jobs never fall back to a machine-local temporary folder.
+directory). Only a local session, whose executors share the machine, falls back to a temporary folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
+        return shared_dir(spark)
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
         "every executor can reach."
