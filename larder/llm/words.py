@@ -25,11 +25,15 @@ CHUNK_BYTES = 1_000_000
 
 
 class Words(NamedTuple):
-    """`code[first[i]:first[i + 1]]` are the words of text `i` of the chunk, which begins at row `row`."""
+    """`code[first[i]:first[i + 1]]` are the words of unit `i`; `row` is the batch's row of the first unit.
+
+    A unit is a text, or a line if lines were asked for; `text[i]` is then the batch's row of line `i`.
+    """
 
     row: int
     code: np.ndarray
     first: np.ndarray
+    text: np.ndarray
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -64,20 +68,17 @@ def chunks(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         row = stop
 
 
-def words_of(texts: pa.Array, lower: bool = False, breaks: bytes = b"") -> Iterator[Words]:
-    """Words of every text, chunk by chunk; `lower` treats A-Z as a-z.
-
-    With `breaks`, each of these bytes also starts a new unit after itself, so that `first` bounds lines
-    or other units in place of texts (`row` then counts units).
-    """
+def words_of(texts: pa.Array, lower: bool = False, lines: bool = False) -> Iterator[Words]:
+    """Words of every text, chunk by chunk; `lower` treats A-Z as a-z, `lines` makes a unit of each line."""
     raw, starts = buffers(texts)
     table = _BYTES[_LOWER] if lower else _BYTES
-    unit = 0
     for row, stop in chunks(starts):
         data = raw[starts[row] : starts[stop]]
         bounds = starts[row : stop + 1] - starts[row]
-        if breaks:
-            cuts = np.flatnonzero(np.isin(data, np.frombuffer(breaks, np.uint8))) + 1
+        text = np.arange(row, stop)
+        if lines:
+            cuts = np.flatnonzero(data == 10) + 1
+            text = np.repeat(text, np.diff(np.searchsorted(cuts, bounds, side="right")) + 1)
             bounds = np.sort(np.concatenate([bounds, cuts]))
         solid = ~_BLANK[data]
         opens = solid.copy()
@@ -89,8 +90,26 @@ def words_of(texts: pa.Array, lower: bool = False, breaks: bytes = b"") -> Itera
         np.cumsum(np.where(solid, table[data] * _powers(_STEP, len(data)), np.uint64(0)), out=total[1:])
         end = np.append(begin[1:], len(data))
         code = mixed((total[end] - total[begin]) * _powers(_STEP_BACK, len(data) + 1)[begin])
-        yield Words(unit if breaks else row, code, np.searchsorted(begin, bounds))
-        unit += len(bounds) - 1
+        yield Words(row, code, np.searchsorted(begin, bounds), text)
+
+
+def run_codes(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """One code for each run of words `code[start:stop]`; equal runs have equal codes wherever they stand."""
+    total = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * _powers(_STEP, len(code)), out=total[1:])
+    return mixed((total[stop] - total[start]) * _powers(_STEP_BACK, len(code) + 1)[start] + (stop - start).astype(np.uint64))
+
+
+def packed(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+    """The runs of words `code[start:stop]` as binary values of two bytes a word.
+
+    Two different runs of thirteen words are equal by chance once in 2**208.
+    """
+    size = stop - start
+    first = np.concatenate([[0], np.cumsum(size)])
+    place = np.arange(first[-1]) + np.repeat(start - first[:-1], size)
+    short = (code >> np.uint64(48)).astype("<u2")[place]
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(short)])
 
 
 def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
