@@ -155,6 +155,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     )
 
 
+def without_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Rows of `docs`, of each group of near copies only the one with the smallest doc_id."""
+    return docs.join(near_copies(docs, shingle, percent).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the `documents` table: runs of three words, similarity 0.85 or more."""
     return near_copies(table(spark, folder, "documents"), shingle=3, percent=85)

@@ -68,8 +68,11 @@ def chunks(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         row = stop
 
 
-def words_of(texts: pa.Array, lower: bool = False, lines: bool = False) -> Iterator[Words]:
-    """Words of every text, chunk by chunk; `lower` treats A-Z as a-z, `lines` makes a unit of each line."""
+def words_of(texts: pa.Array, lower: bool = False, lines: bool = False, head: int | None = None) -> Iterator[Words]:
+    """Words of every text, chunk by chunk.
+
+    `lower` treats A-Z as a-z, `lines` makes a unit of each line, and `head` cuts each word to so many bytes.
+    """
     raw, starts = buffers(texts)
     table = _BYTES[_LOWER] if lower else _BYTES
     for row, stop in chunks(starts):
@@ -89,6 +92,8 @@ def words_of(texts: pa.Array, lower: bool = False, lines: bool = False) -> Itera
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(np.where(solid, table[data] * _powers(_STEP, len(data)), np.uint64(0)), out=total[1:])
         end = np.append(begin[1:], len(data))
+        if head:
+            end = np.minimum(end, begin + head)
         code = mixed((total[end] - total[begin]) * _powers(_STEP_BACK, len(data) + 1)[begin])
         yield Words(row, code, np.searchsorted(begin, bounds), text)
 
