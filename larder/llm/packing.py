@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,8 +29,8 @@ OPEN = 64
 GAP = 16
 #: Tasks whose leftovers are packed together.
 TASKS = 64
-#: Words whose tokens a task remembers.
-KNOWN_WORDS = 300_000
+#: Words whose tokens a Python worker remembers, about 200 bytes each.
+KNOWN_WORDS = 1_000_000
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -47,17 +48,31 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the tokens of new words; a comma or full stop after letters is a token of its own."""
+        ended = {w for w in new if w[-1:] in b",." and w[:-1].decode().isalpha()}
+        whole = [w for w in (new - ended) | {w[:-1] for w in ended} | {b",", b"."} if w not in self.known]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(whole, found, strict=True))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         for text in texts:
-            words = (text.as_py() or "").encode().split()
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(new, found, strict=True))
+            data = (text.as_py() or "").encode()
+            words = (data if b"<|" in data else data.lower()).split()  # all but special tokens are in lower case
+            if new := {w for w in words if w not in self.known}:
+                if len(self.known) + len(new) > KNOWN_WORDS:
+                    self.known, new = {}, set(words)
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(path)
+
+
 def _place(free: list[int], size: int) -> int | None:
     """The open sequence with the least room that still takes `size` tokens."""
     return min((i for i, room in enumerate(free) if room >= size), key=free.__getitem__, default=None)
@@ -70,7 +85,7 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
     """Pieces in their sequences; a leftover piece has the task in place of its sequence, and no offset."""
-    encode, task, emitted = Encoder(path), TaskContext.get().partitionId(), 0
+    encode, task, emitted = encoder(path), TaskContext.get().partitionId(), 0
     free: list[int] = []
     held: list[list[tuple]] = []
     names = [c.split()[0] for c in PIECE.split(", ")]
