@@ -27,13 +27,16 @@ CHUNK_BYTES = 1_000_000
 class Words(NamedTuple):
     """`code[first[i]:first[i + 1]]` are the words of unit `i`; `row` is the batch's row of the first unit.
 
-    A unit is a text, or a line if lines were asked for; `text[i]` is then the batch's row of line `i`.
+    A unit is a text, or a line if lines were asked for; `text[i]` is the batch's row of unit `i`. Word `j`
+    begins at byte `begin[j]` of `data`, the chunk's texts one after the other.
     """
 
     row: int
     code: np.ndarray
     first: np.ndarray
     text: np.ndarray
+    begin: np.ndarray
+    data: np.ndarray
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -95,7 +98,7 @@ def words_of(texts: pa.Array, lower: bool = False, lines: bool = False, head: in
         if head:
             end = np.minimum(end, begin + head)
         code = mixed((total[end] - total[begin]) * _powers(_STEP_BACK, len(data) + 1)[begin])
-        yield Words(row, code, np.searchsorted(begin, bounds), text)
+        yield Words(row, code, np.searchsorted(begin, bounds), text, begin, data)
 
 
 def run_codes(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
