@@ -10,7 +10,7 @@ from larder.sources.lake import lake_root
 
 
 def land_all(spark: SparkSession, sf_dir: str, bronze_dir: str) -> DataFrame:
-    """Land every record table; one row per (dataset, run_stamp) landed in this call."""
+    """Land every record table; one row per (dataset, run_stamp) present."""
     parts = []
     for table, dataset in records.DATASET_OF_TABLE.items():
         landed = bronze.land(spark, records.read_table(spark, sf_dir, table), f"{bronze_dir}/{dataset}")
