@@ -10,6 +10,8 @@ from larder.functions.numbers import int_div
 # 'YYYY-MM-DD', optionally 'T' or a space and 'hh:mm:ss' with an optional fraction.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
+RUN_STAMP_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\z"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -30,5 +32,6 @@ def floor_days_between(start: Column, end: Column) -> Column:
 
 
 def run_stamp_time(stamp: Column) -> Column:
-    """Plain timestamp encoded in a run stamp 'YYYYMMDD_HHMMSS'."""
-    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
+    """Plain timestamp encoded in a run stamp 'YYYYMMDD_HHMMSS', the same in every session time zone."""
+    text = F.regexp_replace(stamp, RUN_STAMP_PATTERN, "$1-$2-$3 $4:$5:$6")
+    return F.when(stamp.rlike(RUN_STAMP_PATTERN), text.try_cast("timestamp_ntz"))

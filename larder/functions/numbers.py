@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import strip_space
 
+#: Type of whole numbers that may pass 64 bits.
+WHOLE = "decimal(38,0)"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_number_text(c: Column) -> Column:
-    """True when the text is a valid number (null stays null)."""
-    return strip_space(c).rlike(NUMBER_PATTERN)
+    """True when the text is a valid number (null stays null); one too large for a double is not."""
+    return F.when(c.isNotNull(), parse_number(c).isNotNull())
 
 
 def parse_number(c: Column) -> Column:
@@ -46,8 +48,8 @@ def parse_money(c: Column) -> Column:
 
 
 def to_cents(x: Column) -> Column:
-    """Exact integer cents of an amount already rounded to 2 places."""
-    return F.rint(x * F.lit(100.0)).cast("long")
+    """Exact whole cents of an amount already rounded to 2 places; sums of them have room for 10**36."""
+    return F.rint(x * F.lit(100.0)).cast(WHOLE)
 
 
 def cents_to_amount(cents: Column) -> Column:
@@ -59,10 +61,15 @@ def int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
+def floor_div(p: Column, q: Column) -> Column:
+    """Greatest whole number not above p / q, exact for numbers beyond 64 bits too (q > 0)."""
+    return ((p - F.pmod(p, q)).cast(WHOLE) / q.cast("decimal(20,0)")).cast(WHOLE)
+
+
 def div_half_even(p: Column, q: Column) -> Column:
     """p / q rounded to a whole number, ties to even, in exact integer arithmetic (q > 0)."""
     r = F.pmod(p, q)
-    n = int_div(p - r, q)
+    n = floor_div(p, q)
     twice = r * 2
     up = (twice > q) | ((twice == q) & (F.pmod(n, F.lit(2)) == 1))
     return F.when(q > 0, n + F.when(up, 1).otherwise(0))
@@ -70,7 +77,7 @@ def div_half_even(p: Column, q: Column) -> Column:
 
 def div_half_away(p: Column, q: Column) -> Column:
     """p / q rounded to a whole number, ties away from zero, in exact integer arithmetic (q > 0)."""
-    n = int_div(F.abs(p) * 2 + q, q * 2)
+    n = floor_div(F.abs(p) * 2 + q, q * 2)
     return F.when(q > 0, F.when(p < 0, -n).otherwise(n))
 
 

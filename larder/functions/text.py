@@ -27,8 +27,10 @@ def fill_then_strip(c: Column, default: str) -> Column:
 
 def flatten_tags(c: Column) -> Column:
     """A JSON array of strings becomes its elements joined by ', '; other text stays; null gives ''."""
-    as_array = F.from_json(c, "array<string>")
-    return F.coalesce(F.array_join(as_array, ", "), c, F.lit(""))
+    value = F.try_parse_json(c)
+    # The parser ignores what follows a complete value.
+    strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>") & strip_space(c).endswith("]")
+    return F.coalesce(F.when(strings, F.array_join(F.try_variant_get(value, "$", "array<string>"), ", ")), c, F.lit(""))
 
 
 def main_category(categories: Column) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from larder.plans import gold as gold_plans
@@ -21,6 +22,8 @@ from larder.sources import catalog, records, snapshots
 from larder.sources.lake import lake_root, new_run_id, now_iso
 
 SILVER_TABLES = ("products", "shipments", "inventory")
+#: Tables that a run of each layer must have to be complete.
+LAYERS = {"silver": SILVER_TABLES, "gold": tuple(gold_plans.GOLD_TABLES)}
 SOURCE_TABLE = {"products": "product_records", "shipments": "shipment_records", "inventory": "inventory_records"}
 
 # Published objects: (schema, object name, layer, snapshot table).
@@ -59,9 +62,6 @@ def silver_job(
     rows_out: dict[str, int] = {}
     for name in tables:
         source = records.read_table(spark, sf_dir, SOURCE_TABLE[name])
-        from pyspark.sql import Observation
-        from pyspark.sql import functions as F
-
         seen = Observation(f"landed_{name}_{run_id}")
         observed = source.observe(seen, F.count(F.lit(1)).alias("rows"))
         rows_out[name] = snapshots.write_table(_silver_plan(name, observed, loaded_at), layer, run_id, name)
@@ -76,10 +76,11 @@ def gold_job(
     tables: Iterable[str] = gold_plans.GOLD_TABLES,
     run_id: str | None = None,
     loaded_at: str | None = None,
+    silver_run: str | None = None,
 ) -> tuple[str, dict[str, int]]:
-    """Build Gold tables from the newest complete Silver run into one new Gold run."""
+    """Build Gold tables from one Silver run, by default the newest complete one, into one new Gold run."""
     silver = f"{lake}/silver"
-    silver_run = snapshots.latest_complete_run(spark, silver)
+    silver_run = silver_run or snapshots.latest_complete_run(spark, silver, SILVER_TABLES)
     shipments = snapshots.read_table(spark, silver, silver_run, "shipments")
     inventory = snapshots.read_table(spark, silver, silver_run, "inventory")
     run_id = run_id or new_run_id()
@@ -90,9 +91,9 @@ def gold_job(
     return run_id, rows
 
 
-def publish(spark: SparkSession, lake: str, text_form: bool = False) -> list[tuple[str, str, int]]:
-    """Replace the seven catalog tables from the newest complete Silver and Gold runs."""
-    runs = {layer: snapshots.latest_complete_run(spark, f"{lake}/{layer}") for layer in ("silver", "gold")}
+def publish(spark: SparkSession, lake: str, text_form: bool = False, run_id: str | None = None) -> list[tuple[str, str, int]]:
+    """Replace the seven catalog tables from run `run_id`, by default the newest complete run of each layer."""
+    runs = {layer: run_id or snapshots.latest_complete_run(spark, f"{lake}/{layer}", tables) for layer, tables in LAYERS.items()}
     for schema in ("SILVER", "GOLD"):
         catalog.ensure_schema(spark, schema, f"{lake}/catalog/{schema.lower()}.db")
     loaded = []
@@ -125,14 +126,14 @@ WHERE product_code IS NOT NULL
 """
 
 
-def build_models(spark: SparkSession, lake: str, refreshed_at: _dt.datetime | None = None) -> list[tuple[str, str, str, int]]:
+def build_models(spark: SparkSession, lake: str, run_id: str, refreshed_at: _dt.datetime | None = None) -> list[tuple[str, str, str, int]]:
     """Staging views over the published Silver tables and the scorecard mart table in GOLD."""
     catalog.replace_view(spark, "SILVER", "STG_SHIPMENTS", STG_SHIPMENTS_SQL)
     catalog.replace_view(spark, "SILVER", "STG_INVENTORY", STG_INVENTORY_SQL)
     mart = marts.scorecard(spark.table("SILVER.SHIPMENTS"), refreshed_at)
     mart_rows = catalog.replace_table(
         catalog.upper_case_columns(mart), "GOLD", "MART_SUPPLIER_SCORECARD",
-        f"{lake}/catalog/gold/mart_supplier_scorecard/{new_run_id()}",
+        f"{lake}/catalog/gold/mart_supplier_scorecard/{run_id}",
     )
     return [
         ("SILVER", "STG_SHIPMENTS", "view", spark.table("SILVER.STG_SHIPMENTS").count()),
@@ -154,10 +155,10 @@ def refresh_all(spark: SparkSession, sf_dir: str, lake: str, refreshed_at: _dt.d
     run_id = new_run_id()
     stamp = now_iso()
     silver_job(spark, sf_dir, lake, run_id=run_id, loaded_at=stamp)
-    gold_job(spark, lake, run_id=run_id, loaded_at=stamp)
-    published = publish(spark, lake)
+    gold_job(spark, lake, run_id=run_id, loaded_at=stamp, silver_run=run_id)
+    published = publish(spark, lake, run_id=run_id)
     objects = [(s, t, "table", n) for s, t, n in published]
-    objects += build_models(spark, lake, refreshed_at)
+    objects += build_models(spark, lake, run_id, refreshed_at)
     return spark.createDataFrame(objects, OBJECT_SCHEMA)
 
 
@@ -206,13 +207,15 @@ GOLD_REFRESH_SCHEMA = StructType([
 
 
 def gold_refresh(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
-    """Build the four Gold tables from the newest complete Silver snapshot (built first if absent)."""
-    lake = lake_root(spark, lake)
-    try:
-        snapshots.latest_complete_run(spark, f"{lake}/silver")
-    except FileNotFoundError:
-        silver_job(spark, sf_dir, lake, tables=("shipments", "inventory"))
-    _, rows = gold_job(spark, lake)
+    """Build the four Gold tables from the newest complete Silver snapshot of `lake`; fails if it has none.
+
+    Without `lake`, a new one is begun with a Silver snapshot of the landed records.
+    """
+    silver_run = None
+    if not lake:
+        lake = lake_root(spark)
+        silver_run = silver_job(spark, sf_dir, lake)[0]
+    _, rows = gold_job(spark, lake, silver_run=silver_run)
     return spark.createDataFrame(list(rows.items()), GOLD_REFRESH_SCHEMA)
 
 
@@ -226,9 +229,9 @@ PUBLISH_SCHEMA = StructType([
 def warehouse_publish(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
     """Publish the newest complete Silver and Gold snapshots as seven catalog tables."""
     lake = lake_root(spark, lake)
-    for layer in ("silver", "gold"):
+    for layer, tables in LAYERS.items():
         try:
-            snapshots.latest_complete_run(spark, f"{lake}/{layer}")
+            snapshots.latest_complete_run(spark, f"{lake}/{layer}", tables)
         except FileNotFoundError:
             if layer == "silver":
                 silver_job(spark, sf_dir, lake)

@@ -11,7 +11,7 @@ stopped job leaves nothing a later reader will pick up. "Latest" is the greatest
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,9 +70,12 @@ def manifests(spark: SparkSession, layer_dir: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def latest_complete_run(spark: SparkSession, layer_dir: str) -> str:
-    """Greatest run id that has a manifest; FileNotFoundError when there is none."""
-    row = manifests(spark, layer_dir).agg(F.max("run_id").alias("run_id")).first()
+def latest_complete_run(spark: SparkSession, layer_dir: str, tables: Iterable[str] = ()) -> str:
+    """Greatest run id whose manifest lists all of `tables`; FileNotFoundError when there is none."""
+    runs = manifests(spark, layer_dir).groupBy("run_id").agg(F.collect_set("table").alias("tables"))
+    for name in tables:
+        runs = runs.where(F.array_contains("tables", name))
+    row = runs.agg(F.max("run_id").alias("run_id")).first()
     if row is None or row["run_id"] is None:
         raise FileNotFoundError(f"No complete snapshot under {layer_dir}")
     return row["run_id"]

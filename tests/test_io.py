@@ -50,8 +50,39 @@ def test_bronze_round_trip_is_exact(spark, odd_dir):
         per_run = {r["run_stamp"]: r["records"] for r in landed.where(F.col("dataset") == dataset).collect()}
         expected = {r["run_stamp"]: r["count"] for r in src.groupBy("run_stamp").count().collect()}
         assert per_run == expected
-    # A second landing finds every run complete and writes nothing.
-    assert bronze_job.land_all(spark, odd_dir, f"{lake}/bronze").count() == 0
+    # A second landing finds every record there and adds none.
+    assert sorted(bronze_job.land_all(spark, odd_dir, f"{lake}/bronze").collect()) == sorted(landed.collect())
+
+
+def test_later_rows_of_a_landed_run_are_added_once(spark, sf0001):
+    folder = f"{_lake()}/bronze/shipments"
+    src = records.read_table(spark, sf0001, "shipment_records")
+    part = src.where("ingest_seq % 2 = 0")
+    stopped = bronze._publish
+    try:
+        bronze._publish = lambda *a: None  # a landing that stops before its rows are in place
+        bronze.land(spark, part, folder)
+    finally:
+        bronze._publish = stopped
+    for rows in (part, src, src):
+        bronze.land(spark, rows, folder)
+        back = bronze.read_dataset(spark, folder, "shipment_records").select(*src.columns)
+        assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0
+    seen = bronze.stream_dataset(spark, folder, "shipment_records")
+    query = seen.writeStream.format("memory").queryName("landed_twice").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed_twice").count() == src.count()
+
+
+def test_gold_needs_a_whole_silver_run(spark, sf0001):
+    lake = _lake()
+    with pytest.raises(FileNotFoundError):
+        pipeline.gold_refresh(spark, sf0001, lake=lake)
+    run_id, _, _ = pipeline.silver_job(spark, sf0001, lake)
+    pipeline.silver_job(spark, sf0001, lake, tables=["products"])
+    pipeline.gold_refresh(spark, sf0001, lake=lake)
+    assert snapshots.latest_complete_run(spark, f"{lake}/silver", pipeline.SILVER_TABLES) == run_id
+    assert pipeline.warehouse_publish(spark, sf0001, lake=lake).count() == 7
 
 
 def test_refresh_and_publish_twice(spark, sf0001):
