@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from larder.sources.lake import settled
+
 SUMMARY_SCHEMA = StructType([
     StructField("item", StringType(), True),
     StructField("count", LongType(), False),
@@ -50,9 +52,7 @@ def heavy_hitters(items: DataFrame, column: str, min_share: float, k: int = 2000
     values = items.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("item"))
     # The merged summaries (at most k rows per task) are checkpointed to the shared checkpoint
     # folder, so the data is read once although both the total and the candidates use them.
-    sums = values.mapInPandas(_summaries(k), SUMMARY_SCHEMA).groupBy("is_total", "item").agg(
-        F.sum("count").alias("est")
-    ).checkpoint(eager=True)
+    sums = settled(values.mapInPandas(_summaries(k), SUMMARY_SCHEMA).groupBy("is_total", "item").agg(F.sum("count").alias("est")))
     total = sums.where(F.col("is_total") == 1).select(F.col("est").alias("n"))
     counted = sums.where(F.col("is_total") == 0).select(F.col("item").alias(column), "est")
     slack = 1.0 / (k + 1)

@@ -10,7 +10,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_FOLDER = "larder-lake"
 
@@ -32,6 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared checkpoint folder, so that several uses of it compute it once."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def lake_root(spark: SparkSession, lake: str | None = None) -> str:
     """Explicit lake folder, else a fresh one under the shared checkpoint folder."""
     if lake:
