@@ -8,7 +8,7 @@ rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import (
@@ -19,6 +19,7 @@ from larder.functions.numbers import (
     to_cents,
 )
 from larder.functions.text import route_label
+from larder.sources.lake import settled
 
 SUPPLIER_PERFORMANCE_COLUMNS = [
     "supplier", "total_shipments", "delivered_count", "delayed_count", "avg_transit_days",
@@ -27,92 +28,78 @@ SUPPLIER_PERFORMANCE_COLUMNS = [
 ]
 
 
-def _freight_parts(col: str = "freight_cost_usd"):
-    return [F.sum(to_cents(F.col(col))).alias("_cents"), F.count(col).alias("_priced")]
+def shipment_sums(grouped: GroupedData) -> DataFrame:
+    """Sums of grouped shipments from which every shipment KPI follows."""
+    return grouped.agg(
+        F.count("shipment_id").alias("_shipments"),
+        F.count_if(F.col("status") == "Delivered").alias("_delivered"),
+        F.count_if(F.col("status") == "Delayed").alias("_delayed"),
+        round_half_even(F.avg("transit_days"), 1).alias("_days"),
+        F.sum(to_cents(F.col("freight_cost_usd"))).alias("_cents"),
+        F.count("freight_cost_usd").alias("_priced"),
+        F.sum("quantity_units").alias("_units"),
+    )
 
 
-def _total_cents(name: str):
-    return cents_to_amount(F.coalesce(F.col("_cents"), F.lit(0))).alias(name)
+def inventory_sums(grouped: GroupedData) -> DataFrame:
+    """Sums of grouped stock lines from which every stock KPI follows."""
+    return grouped.agg(
+        F.count_distinct("product_code").alias("_skus"),
+        F.sum("stock_units").alias("_stock"),
+        F.sum(to_cents(F.col("total_inventory_value"))).alias("_value"),
+        F.count_if(F.col("needs_reorder")).alias("_due"),
+        round_half_even(F.avg("stock_units"), 1).alias("_per_line"),
+        F.sum(to_cents(F.col("unit_cost_usd"))).alias("_cents"),
+        F.count("unit_cost_usd").alias("_priced"),
+    )
 
 
-def supplier_performance_table(shipments: DataFrame, loaded_at: str) -> DataFrame:
-    """Reliability, transit time, freight and volume per supplier."""
-    agg = shipments.groupBy("supplier").agg(
-        F.count("shipment_id").alias("total_shipments"),
-        F.count_if(F.col("status") == "Delivered").alias("delivered_count"),
-        F.count_if(F.col("status") == "Delayed").alias("delayed_count"),
-        round_half_even(F.avg("transit_days"), 1).alias("avg_transit_days"),
-        *_freight_parts(),
-        F.sum("quantity_units").alias("total_units_shipped"),
-    )
-    return agg.select(
-        "supplier", "total_shipments", "delivered_count", "delayed_count", "avg_transit_days",
-        mean_cents_half_even(F.col("_cents"), F.col("_priced")).alias("avg_freight_cost_usd"),
-        _total_cents("total_freight_cost"),
-        "total_units_shipped",
-        pct_half_even(F.col("delivered_count"), F.col("total_shipments")).alias("delivery_rate_pct"),
-        F.lit(loaded_at).alias("gold_loaded_at"),
-    )
+def _total(cents: str) -> Column:
+    return cents_to_amount(F.coalesce(F.col(cents), F.lit(0)))
 
 
-def warehouse_inventory_health_table(inventory: DataFrame, loaded_at: str) -> DataFrame:
-    """Stock, stock value and reorder alerts per warehouse over all snapshot dates."""
-    agg = inventory.groupBy("warehouse").agg(
-        F.count_distinct("product_code").alias("total_skus"),
-        F.sum("stock_units").alias("total_stock_units"),
-        F.sum(to_cents(F.col("total_inventory_value"))).alias("_value_cents"),
-        F.count_if(F.col("needs_reorder")).alias("skus_needing_reorder"),
-        round_half_even(F.avg("stock_units"), 1).alias("avg_stock_per_sku"),
-        *_freight_parts("unit_cost_usd"),
-    )
-    return agg.select(
-        "warehouse", "total_skus", "total_stock_units",
-        cents_to_amount(F.coalesce(F.col("_value_cents"), F.lit(0))).alias("total_inventory_value"),
-        "skus_needing_reorder", "avg_stock_per_sku",
-        mean_cents_half_even(F.col("_cents"), F.col("_priced")).alias("avg_unit_cost"),
-        pct_half_even(F.col("skus_needing_reorder"), F.col("total_skus")).alias("reorder_alert_pct"),
+def _mean() -> Column:
+    return mean_cents_half_even(F.col("_cents"), F.col("_priced"))
+
+
+def _supplier_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
+    return sums.select(
+        "supplier", F.col("_shipments").alias("total_shipments"), F.col("_delivered").alias("delivered_count"),
+        F.col("_delayed").alias("delayed_count"), F.col("_days").alias("avg_transit_days"),
+        _mean().alias("avg_freight_cost_usd"), _total("_cents").alias("total_freight_cost"),
+        F.col("_units").alias("total_units_shipped"),
+        pct_half_even(F.col("_delivered"), F.col("_shipments")).alias("delivery_rate_pct"),
         F.lit(loaded_at).alias("gold_loaded_at"),
     )
 
 
-def route_analysis_table(shipments: DataFrame, loaded_at: str) -> DataFrame:
-    """Volume, freight, transit time and delays per directed lane."""
-    agg = shipments.groupBy("origin_warehouse", "dest_warehouse").agg(
-        F.count("shipment_id").alias("shipment_count"),
-        F.sum("quantity_units").alias("total_units"),
-        *_freight_parts(),
-        round_half_even(F.avg("transit_days"), 1).alias("avg_transit_days"),
-        F.count_if(F.col("status") == "Delayed").alias("delayed_shipments"),
-    )
-    return agg.select(
-        "origin_warehouse", "dest_warehouse", "shipment_count", "total_units",
-        mean_cents_half_even(F.col("_cents"), F.col("_priced")).alias("avg_freight_cost"),
-        _total_cents("total_freight_cost"),
-        "avg_transit_days", "delayed_shipments",
+def _route_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
+    return sums.select(
+        "origin_warehouse", "dest_warehouse", F.col("_shipments").alias("shipment_count"), F.col("_units").alias("total_units"),
+        _mean().alias("avg_freight_cost"), _total("_cents").alias("total_freight_cost"),
+        F.col("_days").alias("avg_transit_days"), F.col("_delayed").alias("delayed_shipments"),
         route_label(F.col("origin_warehouse"), F.col("dest_warehouse")).alias("route"),
         F.lit(loaded_at).alias("gold_loaded_at"),
     )
 
 
-def category_summary_table(shipments: DataFrame, inventory: DataFrame, loaded_at: str) -> DataFrame:
-    """Shipment and stock KPIs side by side per category; one-sided categories keep nulls.
+def _warehouse_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
+    return sums.select(
+        "warehouse", F.col("_skus").alias("total_skus"), F.col("_stock").alias("total_stock_units"),
+        _total("_value").alias("total_inventory_value"), F.col("_due").alias("skus_needing_reorder"),
+        F.col("_per_line").alias("avg_stock_per_sku"), _mean().alias("avg_unit_cost"),
+        pct_half_even(F.col("_due"), F.col("_skus")).alias("reorder_alert_pct"),
+        F.lit(loaded_at).alias("gold_loaded_at"),
+    )
 
-    Both sides are aggregated before the join, so the join sees one row per category per side.
-    """
-    ship = shipments.groupBy("category").agg(
-        F.count("shipment_id").alias("total_shipments"),
-        F.sum("quantity_units").alias("total_units_shipped"),
-        *_freight_parts(),
-        round_half_even(F.avg("transit_days"), 1).alias("avg_transit_days"),
-    ).select(
-        "category", "total_shipments", "total_units_shipped", _total_cents("total_freight_cost"),
-        "avg_transit_days",
+
+def _category_kpis(shipped: DataFrame, stocked: DataFrame, loaded_at: str) -> DataFrame:
+    """The join sees one row per category and side."""
+    ship = shipped.select(
+        "category", F.col("_shipments").alias("total_shipments"), F.col("_units").alias("total_units_shipped"),
+        _total("_cents").alias("total_freight_cost"), F.col("_days").alias("avg_transit_days"),
     )
-    inv = inventory.groupBy("category").agg(
-        F.sum(to_cents(F.col("total_inventory_value"))).alias("_cents"),
-        F.count_distinct("product_code").alias("total_skus"),
-        F.count_if(F.col("needs_reorder")).alias("skus_needing_reorder"),
-    ).select("category", _total_cents("total_stock_value"), "total_skus", "skus_needing_reorder")
+    inv = stocked.select("category", _total("_value").alias("total_stock_value"), F.col("_skus").alias("total_skus"), F.col("_due").alias("skus_needing_reorder"))
     return ship.join(inv, "category", "full").select(
         "category", "total_shipments", "total_units_shipped", "total_freight_cost", "avg_transit_days",
         "total_stock_value", "total_skus", "skus_needing_reorder",
@@ -120,16 +107,52 @@ def category_summary_table(shipments: DataFrame, inventory: DataFrame, loaded_at
     )
 
 
+def supplier_performance_table(shipments: DataFrame, loaded_at: str) -> DataFrame:
+    """Reliability, transit time, freight and volume per supplier."""
+    return _supplier_kpis(shipment_sums(shipments.groupBy("supplier")), loaded_at)
+
+
+def warehouse_inventory_health_table(inventory: DataFrame, loaded_at: str) -> DataFrame:
+    """Stock, stock value and reorder alerts per warehouse over all snapshot dates."""
+    return _warehouse_kpis(inventory_sums(inventory.groupBy("warehouse")), loaded_at)
+
+
+def route_analysis_table(shipments: DataFrame, loaded_at: str) -> DataFrame:
+    """Volume, freight, transit time and delays per directed lane."""
+    return _route_kpis(shipment_sums(shipments.groupBy("origin_warehouse", "dest_warehouse")), loaded_at)
+
+
+def category_summary_table(shipments: DataFrame, inventory: DataFrame, loaded_at: str) -> DataFrame:
+    """Shipment and stock KPIs side by side per category; one-sided categories keep nulls."""
+    return _category_kpis(shipment_sums(shipments.groupBy("category")), inventory_sums(inventory.groupBy("category")), loaded_at)
+
+
 GOLD_TABLES = ("supplier_performance", "warehouse_inventory_health", "route_analysis", "category_summary")
 
 
+def gold_table(name: str, shipments: DataFrame, inventory: DataFrame, loaded_at: str) -> DataFrame:
+    """One Gold table, which reads only the side and the columns that it needs."""
+    if name == "category_summary":
+        return category_summary_table(shipments, inventory, loaded_at)
+    if name == "warehouse_inventory_health":
+        return warehouse_inventory_health_table(inventory, loaded_at)
+    return {"supplier_performance": supplier_performance_table, "route_analysis": route_analysis_table}[name](shipments, loaded_at)
+
+
 def build_gold(shipments: DataFrame, inventory: DataFrame, loaded_at: str) -> dict[str, DataFrame]:
-    """The four Gold tables from one Silver shipments and one Silver inventory table."""
+    """The four Gold tables from one read of Silver shipments and one of Silver inventory.
+
+    All groupings are summed in one pass and stored, a row per group; the tables are projections of these.
+    Silver fills every grouping column, so a null there means that the row belongs to another grouping.
+    """
+    lane = ["origin_warehouse", "dest_warehouse"]
+    ships = settled(shipment_sums(shipments.groupingSets([["supplier"], lane, ["category"]], "supplier", *lane, "category")))
+    stock = settled(inventory_sums(inventory.groupingSets([["warehouse"], ["category"]], "warehouse", "category")))
     return {
-        "supplier_performance": supplier_performance_table(shipments, loaded_at),
-        "warehouse_inventory_health": warehouse_inventory_health_table(inventory, loaded_at),
-        "route_analysis": route_analysis_table(shipments, loaded_at),
-        "category_summary": category_summary_table(shipments, inventory, loaded_at),
+        "supplier_performance": _supplier_kpis(ships.where("supplier IS NOT NULL"), loaded_at),
+        "warehouse_inventory_health": _warehouse_kpis(stock.where("warehouse IS NOT NULL"), loaded_at),
+        "route_analysis": _route_kpis(ships.where("origin_warehouse IS NOT NULL"), loaded_at),
+        "category_summary": _category_kpis(ships.where("category IS NOT NULL"), stock.where("category IS NOT NULL"), loaded_at),
     }
 
 

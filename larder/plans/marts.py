@@ -108,23 +108,25 @@ def _silver_shipments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_shipments(records.shipment_records(spark, sf_dir), now_iso())
 
 
-def _silver_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from larder.plans.silver import clean_inventory
-    from larder.sources.lake import now_iso
-
-    return clean_inventory(records.inventory_records(spark, sf_dir), now_iso())
-
-
 def stg_shipments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return staged_shipments(_silver_shipments(spark, sf_dir))
+    """Publish the staging view of shipments and read it."""
+    from larder.plans.pipeline import publish_staging_view
+
+    return publish_staging_view(spark, sf_dir, "shipments")
 
 
 def stg_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return staged_inventory(_silver_inventory(spark, sf_dir))
+    """Publish the staging view of stock lines and read it."""
+    from larder.plans.pipeline import publish_staging_view
+
+    return publish_staging_view(spark, sf_dir, "inventory")
 
 
 def mart_supplier_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scorecard(_silver_shipments(spark, sf_dir))
+    """Publish the scorecard as a Gold table and read it."""
+    from larder.plans.pipeline import publish_scorecard
+
+    return publish_scorecard(spark, sf_dir)
 
 
 def supplier_scorecard_entry(

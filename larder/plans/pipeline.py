@@ -24,6 +24,8 @@ from larder.sources.lake import lake_root, new_run_id, now_iso
 SILVER_TABLES = ("products", "shipments", "inventory")
 #: Tables that a run of each layer must have to be complete.
 LAYERS = {"silver": SILVER_TABLES, "gold": tuple(gold_plans.GOLD_TABLES)}
+#: Stock columns behind the Gold tables.
+KPI_COLUMNS = ("warehouse", "category", "product_code", "stock_units", "total_inventory_value", "needs_reorder", "unit_cost_usd")
 SOURCE_TABLE = {"products": "product_records", "shipments": "shipment_records", "inventory": "inventory_records"}
 
 # Published objects: (schema, object name, layer, snapshot table).
@@ -91,18 +93,20 @@ def gold_job(
     return run_id, rows
 
 
+def publish_table(spark: SparkSession, lake: str, schema: str, table: str, rows: DataFrame, run_id: str) -> int:
+    """Replace one catalog table, with upper-case column names; returns its row count."""
+    catalog.ensure_schema(spark, schema, f"{lake}/catalog/{schema.lower()}.db")
+    return catalog.replace_table(catalog.upper_case_columns(rows), schema, table, f"{lake}/catalog/{schema.lower()}/{table.lower()}/{run_id}")
+
+
 def publish(spark: SparkSession, lake: str, text_form: bool = False, run_id: str | None = None) -> list[tuple[str, str, int]]:
     """Replace the seven catalog tables from run `run_id`, by default the newest complete run of each layer."""
     runs = {layer: run_id or snapshots.latest_complete_run(spark, f"{lake}/{layer}", tables) for layer, tables in LAYERS.items()}
-    for schema in ("SILVER", "GOLD"):
-        catalog.ensure_schema(spark, schema, f"{lake}/catalog/{schema.lower()}.db")
     loaded = []
     for schema, table, layer, name in PUBLISHED_TABLES:
-        df = catalog.upper_case_columns(snapshots.read_table(spark, f"{lake}/{layer}", runs[layer], name))
-        if text_form:
-            df = catalog.text_compatible(df)
-        path = f"{lake}/catalog/{schema.lower()}/{table.lower()}/{runs[layer]}"
-        loaded.append((schema, table, catalog.replace_table(df, schema, table, path)))
+        df = snapshots.read_table(spark, f"{lake}/{layer}", runs[layer], name)
+        df = catalog.text_compatible(df) if text_form else df
+        loaded.append((schema, table, publish_table(spark, lake, schema, table, df, runs[layer])))
     return loaded
 
 
@@ -126,15 +130,15 @@ WHERE product_code IS NOT NULL
 """
 
 
+STAGING_VIEWS = {"STG_SHIPMENTS": STG_SHIPMENTS_SQL, "STG_INVENTORY": STG_INVENTORY_SQL}
+
+
 def build_models(spark: SparkSession, lake: str, run_id: str, refreshed_at: _dt.datetime | None = None) -> list[tuple[str, str, str, int]]:
     """Staging views over the published Silver tables and the scorecard mart table in GOLD."""
-    catalog.replace_view(spark, "SILVER", "STG_SHIPMENTS", STG_SHIPMENTS_SQL)
-    catalog.replace_view(spark, "SILVER", "STG_INVENTORY", STG_INVENTORY_SQL)
+    for view, select in STAGING_VIEWS.items():
+        catalog.replace_view(spark, "SILVER", view, select)
     mart = marts.scorecard(spark.table("SILVER.SHIPMENTS"), refreshed_at)
-    mart_rows = catalog.replace_table(
-        catalog.upper_case_columns(mart), "GOLD", "MART_SUPPLIER_SCORECARD",
-        f"{lake}/catalog/gold/mart_supplier_scorecard/{run_id}",
-    )
+    mart_rows = publish_table(spark, lake, "GOLD", "MART_SUPPLIER_SCORECARD", mart, run_id)
     return [
         ("SILVER", "STG_SHIPMENTS", "view", spark.table("SILVER.STG_SHIPMENTS").count()),
         ("SILVER", "STG_INVENTORY", "view", spark.table("SILVER.STG_INVENTORY").count()),
@@ -176,14 +180,29 @@ def run_single_gold(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     lake = lake_root(spark)
     stamp = now_iso()
     shipments = clean_shipments(records.shipment_records(spark, sf_dir), stamp)
-    inventory = clean_inventory(records.inventory_records(spark, sf_dir), stamp)
-    built = gold_plans.build_gold(shipments, inventory, stamp)
+    inventory = clean_inventory(records.inventory_records(spark, sf_dir), stamp, KPI_COLUMNS)
     run_id = new_run_id()
-    rows = snapshots.write_table(built[name], f"{lake}/gold", run_id, name)
+    rows = snapshots.write_table(gold_plans.gold_table(name, shipments, inventory, stamp), f"{lake}/gold", run_id, name)
     snapshots.mark_complete(spark, f"{lake}/gold", run_id, {name: rows})
     return snapshots.read_table(spark, f"{lake}/gold", run_id, name)
 
 
+def publish_staging_view(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Clean and publish one Silver table, put its staging view over it, and read the view."""
+    lake, view = lake_root(spark), f"STG_{name.upper()}"
+    run_id, _, _ = silver_job(spark, sf_dir, lake, tables=[name])
+    publish_table(spark, lake, "SILVER", name.upper(), snapshots.read_table(spark, f"{lake}/silver", run_id, name), run_id)
+    catalog.replace_view(spark, "SILVER", view, STAGING_VIEWS[view])
+    return spark.table(f"SILVER.{view}")
+
+
+def publish_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the supplier scorecard as a Gold catalog table and read it, best delivery rate first."""
+    mart = marts.supplier_scorecard_entry(spark, sf_dir)
+    publish_table(spark, lake_root(spark), "GOLD", "MART_SUPPLIER_SCORECARD", mart, new_run_id())
+    return spark.table("GOLD.MART_SUPPLIER_SCORECARD").toDF(*mart.columns).orderBy(F.desc("delivery_rate_pct"), "supplier")
+
+
 REFRESH_SCHEMA = StructType([
     StructField("dataset", StringType(), False),
     StructField("rows_in", LongType(), False),

@@ -14,6 +14,8 @@ run the plan over a landed table folder and write a new Silver snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,11 +141,14 @@ def type_inventory(inventory_records: DataFrame) -> DataFrame:
     )
 
 
-def clean_inventory(inventory_records: DataFrame, loaded_at: str) -> DataFrame:
-    """One stock line per (warehouse, product_code, snapshot_date), nulls equal: the first arrival."""
-    typed = type_inventory(inventory_records).drop("run_stamp")
-    first = keep_first(typed, INVENTORY_KEY)
-    return first.withColumn("silver_loaded_at", F.lit(loaded_at)).select(*INVENTORY_COLUMNS)
+def clean_inventory(inventory_records: DataFrame, loaded_at: str, columns: Sequence[str] = INVENTORY_COLUMNS) -> DataFrame:
+    """One stock line per (warehouse, product_code, snapshot_date), nulls equal: the first arrival.
+
+    A report that names its `columns` reads and shuffles no others but the key.
+    """
+    needed = dict.fromkeys([*INVENTORY_KEY, *(c for c in columns if c != "silver_loaded_at"), "ingest_seq"])
+    first = keep_first(type_inventory(inventory_records).select(*needed), INVENTORY_KEY)
+    return first.withColumn("silver_loaded_at", F.lit(loaded_at)).select(*columns)
 
 
 def row_accounting(product_records: DataFrame, shipment_records: DataFrame, inventory_records: DataFrame) -> DataFrame:

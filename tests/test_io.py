@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import bronze as bronze_job
-from larder.plans import marts, pipeline
-from larder.plans.silver import clean_inventory
+from larder.plans import gold, marts, pipeline
+from larder.plans.silver import clean_inventory, clean_shipments
 from larder.sources import bronze, catalog, records, snapshots
 
 
@@ -99,6 +99,32 @@ def test_refresh_and_publish_twice(spark, sf0001):
     assert refresh["products"]["rows_in"] - refresh["products"]["rows_removed"] == refresh["products"]["rows_out"]
 
 
+def test_models_are_published_by_their_own_jobs(spark, sf0001):
+    ships = clean_shipments(records.shipment_records(spark, sf0001), "t")
+    stock = clean_inventory(records.inventory_records(spark, sf0001), "t")
+    for job, name, want in (
+        (marts.stg_shipments, "SILVER.STG_SHIPMENTS", marts.staged_shipments(ships)),
+        (marts.stg_inventory, "SILVER.STG_INVENTORY", marts.staged_inventory(stock)),
+        (marts.mart_supplier_scorecard, "GOLD.MART_SUPPLIER_SCORECARD", marts.scorecard(ships)),
+    ):
+        got = job(spark, sf0001)
+        assert got.dtypes == want.dtypes
+        kept = [c for c in want.columns if c not in ("silver_loaded_at", "mart_refreshed_at")]
+        for rows in (got, spark.table(name)):
+            assert rows.select(*kept).exceptAll(want.select(*kept)).count() == want.select(*kept).exceptAll(rows.select(*kept)).count() == 0
+    rates = [r["delivery_rate_pct"] for r in got.collect()]
+    assert rates == sorted(rates, reverse=True)
+
+
+def test_gold_tables_of_one_pass_equal_single_ones(spark, sf0001):
+    ships = clean_shipments(records.shipment_records(spark, sf0001), "t")
+    stock = clean_inventory(records.inventory_records(spark, sf0001), "t")
+    for name, got in gold.build_gold(ships, stock, "t").items():
+        want = gold.gold_table(name, ships, stock, "t")
+        assert got.dtypes == want.dtypes and want.count() > 0
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_text_compatible_form_gives_same_staging_rows(spark, sf001):
     inv = clean_inventory(records.inventory_records(spark, sf001), "t")
     native = marts.staged_inventory(inv)
@@ -110,7 +136,7 @@ def test_text_compatible_form_gives_same_staging_rows(spark, sf001):
 
 
 def test_row_accounting_matches_silver(spark, sf001):
-    from larder.plans.silver import clean_products, clean_shipments, row_accounting
+    from larder.plans.silver import clean_products, row_accounting
 
     acc = {(r["dataset"], r["rule"]): r for r in row_accounting(
         records.product_records(spark, sf001), records.shipment_records(spark, sf001), records.inventory_records(spark, sf001)
@@ -124,8 +150,6 @@ def test_row_accounting_matches_silver(spark, sf001):
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
-    from larder.plans.silver import clean_shipments
-
     raw = records.shipment_records(spark, sf001)
     a = marts.scorecard(clean_shipments(raw, "t"), None).drop("mart_refreshed_at")
     b = marts.scorecard(clean_shipments(raw.repartition(37, "supplier"), "t"), None).drop("mart_refreshed_at")
