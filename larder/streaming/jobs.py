@@ -6,9 +6,8 @@
   state is one row per supplier), with the graded scorecard written as a new version per batch.
 * daily lanes: late rows go to a side table; on-time rows are reduced per (lane, ship day) in each
   batch and the partial sums are added up when read.
-* current stock and product catalog: each batch is merged into a keyed table with order-free rules
-  (newest snapshot, then earliest arrival; newest record wins), so any batching gives the same
-  final table.
+* current stock: each batch is merged into a keyed table with an order-free rule (newest snapshot, then
+  earliest arrival), so any batching gives the same final table.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import run_stamp_time
 from larder.functions.numbers import cents_to_amount, to_cents
-from larder.functions.text import fill_then_strip, flatten_tags
 from larder.plans.marts import scorecard_aggregates, scorecard_from_aggregates
-from larder.plans.silver import UNKNOWN, clean_shipments, has_required_fields, type_inventory
-from larder.sources import bronze
+from larder.plans.silver import clean_shipments, type_inventory
+from larder.sources import bronze, keyed
 from larder.sources.lake import now_iso
 from larder.streaming import versioned
 
@@ -108,11 +106,11 @@ STOCK_STATE = [
 ]
 
 
-def _best_stock(df: DataFrame) -> DataFrame:
+def _best_stock(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Per (warehouse, product): latest snapshot date, then earliest arrival (an order-free merge)."""
     payload = [c for c in STOCK_STATE if c not in ("warehouse", "product_code")]
     rank = F.struct(F.col("snapshot_date"), -F.col("ingest_seq"))
-    best = df.groupBy("warehouse", "product_code").agg(F.max_by(F.struct(*payload), rank).alias("_r"))
+    best = (lines if stored is None else stored.unionByName(lines)).groupBy("warehouse", "product_code").agg(F.max_by(F.struct(*payload), rank).alias("_r"))
     return best.select("warehouse", "product_code", *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
@@ -124,73 +122,14 @@ def update_stock(spark: SparkSession, bronze_dir: str, table_dir: str, checkpoin
     candidates = typed.select(*STOCK_STATE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = versioned.latest_batch(spark, table_dir, below=batch_id)
-        merged = batch if prev is None else versioned.read_version(spark, table_dir, prev).unionByName(batch)
-        versioned.write_version(spark, _best_stock(merged), table_dir, batch_id)
+        keyed.merge(table_dir, f"batch {batch_id}", batch, ["warehouse", "product_code"], _best_stock)
 
     _run(candidates.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_stock(spark: SparkSession, table_dir: str) -> DataFrame:
-    b = versioned.latest_batch(spark, table_dir)
-    if b is None:
-        raise FileNotFoundError(f"No committed version under {table_dir}")
-    state = versioned.read_version(spark, table_dir, b)
-    return state.select(
+    return keyed.read(spark, table_dir).select(
         "warehouse", "product_code", F.col("snapshot_date").cast("date").alias("snapshot_date"),
         "stock_units", "reorder_point", "unit_cost_usd", "total_inventory_value", "needs_reorder",
         "supplier", "category",
     )
-
-
-CATALOG_PAYLOAD = ["product_name", "brands", "quantity", "packaging", "categories_tags", "countries_tags", "labels_tags"]
-
-
-def _merge_catalog(df: DataFrame) -> DataFrame:
-    """Combine per-code partial catalogs: newest record wins, runs span, record counts add up."""
-    return df.groupBy("product_code").agg(
-        F.max_by(F.col("_row"), F.col("last_ingest_seq")).alias("_row"),
-        F.max("last_ingest_seq").alias("last_ingest_seq"),
-        F.min("first_seen_run").alias("first_seen_run"),
-        F.max("last_seen_run").alias("last_seen_run"),
-        F.sum("records").alias("records"),
-    )
-
-
-def update_catalog(spark: SparkSession, bronze_dir: str, table_dir: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Merge each batch of landed product records into the catalog keyed by code."""
-    stream = bronze.stream_dataset(spark, f"{bronze_dir}/products", "product_records", max_files_per_trigger)
-    partial = stream.where(has_required_fields()).select(
-        F.col("code").alias("product_code"),
-        F.struct(*CATALOG_PAYLOAD).alias("_row"),
-        F.col("ingest_seq").alias("last_ingest_seq"),
-        F.col("run_stamp").alias("first_seen_run"),
-        F.col("run_stamp").alias("last_seen_run"),
-        F.lit(1).cast("long").alias("records"),
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = versioned.latest_batch(spark, table_dir, below=batch_id)
-        merged = batch if prev is None else versioned.read_version(spark, table_dir, prev).unionByName(batch)
-        versioned.write_version(spark, _merge_catalog(merged), table_dir, batch_id)
-
-    _run(partial.writeStream.foreachBatch(merge), checkpoint)
-
-
-def current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
-    b = versioned.latest_batch(spark, table_dir)
-    if b is None:
-        raise FileNotFoundError(f"No committed version under {table_dir}")
-    state = versioned.read_version(spark, table_dir, b)
-    return state.select(
-        "product_code",
-        fill_then_strip(F.col("_row.product_name"), UNKNOWN).alias("product_name"),
-        fill_then_strip(F.col("_row.brands"), UNKNOWN).alias("brand"),
-        fill_then_strip(F.col("_row.quantity"), UNKNOWN).alias("quantity"),
-        fill_then_strip(F.col("_row.packaging"), UNKNOWN).alias("packaging"),
-        flatten_tags(F.col("_row.categories_tags")).alias("categories_tags"),
-        flatten_tags(F.col("_row.countries_tags")).alias("countries_tags"),
-        flatten_tags(F.col("_row.labels_tags")).alias("labels_tags"),
-        "first_seen_run", "last_seen_run", "records",
-    )

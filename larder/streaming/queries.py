@@ -1,7 +1,7 @@
 """Streaming jobs run end to end over a landed table folder.
 
-Each call lands the needed record table into a fresh Bronze folder, then drains it with the
-streaming job in several micro-batches (`max_files_per_trigger`) and returns the final table.
+Each call lands the needed record table into Bronze, then drains what is new there with the streaming job
+and returns the final table.
 """
 
 from __future__ import annotations
@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources import bronze, records
 from larder.sources.lake import lake_root
-from larder.streaming import jobs
-
-FILES_PER_TRIGGER = 64
+from larder.streaming import jobs, versioned
 
 
 def _landed(spark: SparkSession, sf_dir: str, table: str, lake: str) -> str:
@@ -24,7 +22,7 @@ def _landed(spark: SparkSession, sf_dir: str, table: str, lake: str) -> str:
 def shipment_stream_ingest(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
     lake = lake_root(spark, lake)
     b = _landed(spark, sf_dir, "shipment_records", lake)
-    jobs.ingest_shipments(spark, b, f"{lake}/silver_stream/shipments", f"{lake}/_streams/ingest", FILES_PER_TRIGGER)
+    jobs.ingest_shipments(spark, b, f"{lake}/silver_stream/shipments", f"{lake}/_streams/ingest")
     return jobs.read_ingested(spark, f"{lake}/silver_stream/shipments")
 
 
@@ -32,9 +30,7 @@ def supplier_scorecard_stream(spark: SparkSession, sf_dir: str, lake: str | None
     lake = lake_root(spark, lake)
     b = _landed(spark, sf_dir, "shipment_records", lake)
     table = f"{lake}/gold_stream/supplier_scorecard"
-    jobs.update_scorecard(spark, b, table, f"{lake}/_streams/scorecard", FILES_PER_TRIGGER)
-    from larder.streaming import versioned
-
+    jobs.update_scorecard(spark, b, table, f"{lake}/_streams/scorecard")
     return versioned.read_version(spark, table, versioned.latest_batch(spark, table))
 
 
@@ -42,7 +38,7 @@ def route_daily_stream(spark: SparkSession, sf_dir: str, lake: str | None = None
     lake = lake_root(spark, lake)
     b = _landed(spark, sf_dir, "shipment_records", lake)
     out = f"{lake}/gold_stream/lane_days"
-    jobs.update_lane_days(spark, b, out, f"{lake}/_streams/lane_days", FILES_PER_TRIGGER)
+    jobs.update_lane_days(spark, b, out, f"{lake}/_streams/lane_days")
     return jobs.lane_days(spark, out).drop("final")
 
 
@@ -50,13 +46,5 @@ def inventory_stream_latest(spark: SparkSession, sf_dir: str, lake: str | None =
     lake = lake_root(spark, lake)
     b = _landed(spark, sf_dir, "inventory_records", lake)
     table = f"{lake}/gold_stream/current_stock"
-    jobs.update_stock(spark, b, table, f"{lake}/_streams/current_stock", FILES_PER_TRIGGER)
+    jobs.update_stock(spark, b, table, f"{lake}/_streams/current_stock")
     return jobs.current_stock(spark, table)
-
-
-def product_catalog_upsert(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
-    lake = lake_root(spark, lake)
-    b = _landed(spark, sf_dir, "product_records", lake)
-    table = f"{lake}/gold_stream/catalog"
-    jobs.update_catalog(spark, b, table, f"{lake}/_streams/catalog", FILES_PER_TRIGGER)
-    return jobs.current_catalog(spark, table)
