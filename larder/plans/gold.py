@@ -8,6 +8,8 @@ rounds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,9 @@ def _mean() -> Column:
     return mean_cents_half_even(F.col("_cents"), F.col("_priced"))
 
 
-def _supplier_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
+def _supplier_kpis(sums: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
     return sums.select(
+        *per,
         "supplier", F.col("_shipments").alias("total_shipments"), F.col("_delivered").alias("delivered_count"),
         F.col("_delayed").alias("delayed_count"), F.col("_days").alias("avg_transit_days"),
         _mean().alias("avg_freight_cost_usd"), _total("_cents").alias("total_freight_cost"),
@@ -73,8 +76,9 @@ def _supplier_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
     )
 
 
-def _route_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
+def _route_kpis(sums: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
     return sums.select(
+        *per,
         "origin_warehouse", "dest_warehouse", F.col("_shipments").alias("shipment_count"), F.col("_units").alias("total_units"),
         _mean().alias("avg_freight_cost"), _total("_cents").alias("total_freight_cost"),
         F.col("_days").alias("avg_transit_days"), F.col("_delayed").alias("delayed_shipments"),
@@ -83,8 +87,9 @@ def _route_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
     )
 
 
-def _warehouse_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
+def _warehouse_kpis(sums: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
     return sums.select(
+        *per,
         "warehouse", F.col("_skus").alias("total_skus"), F.col("_stock").alias("total_stock_units"),
         _total("_value").alias("total_inventory_value"), F.col("_due").alias("skus_needing_reorder"),
         F.col("_per_line").alias("avg_stock_per_sku"), _mean().alias("avg_unit_cost"),
@@ -93,15 +98,15 @@ def _warehouse_kpis(sums: DataFrame, loaded_at: str) -> DataFrame:
     )
 
 
-def _category_kpis(shipped: DataFrame, stocked: DataFrame, loaded_at: str) -> DataFrame:
+def _category_kpis(shipped: DataFrame, stocked: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
     """The join sees one row per category and side."""
     ship = shipped.select(
-        "category", F.col("_shipments").alias("total_shipments"), F.col("_units").alias("total_units_shipped"),
+        *per, "category", F.col("_shipments").alias("total_shipments"), F.col("_units").alias("total_units_shipped"),
         _total("_cents").alias("total_freight_cost"), F.col("_days").alias("avg_transit_days"),
     )
-    inv = stocked.select("category", _total("_value").alias("total_stock_value"), F.col("_skus").alias("total_skus"), F.col("_due").alias("skus_needing_reorder"))
-    return ship.join(inv, "category", "full").select(
-        "category", "total_shipments", "total_units_shipped", "total_freight_cost", "avg_transit_days",
+    inv = stocked.select(*per, "category", _total("_value").alias("total_stock_value"), F.col("_skus").alias("total_skus"), F.col("_due").alias("skus_needing_reorder"))
+    return ship.join(inv, [*per, "category"], "full").select(
+        *per, "category", "total_shipments", "total_units_shipped", "total_freight_cost", "avg_transit_days",
         "total_stock_value", "total_skus", "skus_needing_reorder",
         F.lit(loaded_at).alias("gold_loaded_at"),
     )
@@ -139,20 +144,26 @@ def gold_table(name: str, shipments: DataFrame, inventory: DataFrame, loaded_at:
     return {"supplier_performance": supplier_performance_table, "route_analysis": route_analysis_table}[name](shipments, loaded_at)
 
 
-def build_gold(shipments: DataFrame, inventory: DataFrame, loaded_at: str) -> dict[str, DataFrame]:
+def build_gold(shipments: DataFrame, inventory: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The four Gold tables from one read of Silver shipments and one of Silver inventory.
 
     All groupings are summed in one pass and stored, a row per group; the tables are projections of these.
-    Silver fills every grouping column, so a null there means that the row belongs to another grouping.
+    Silver fills every grouping column, so a null there means that the row belongs to another grouping. With
+    columns `per`, such as the run, each of their values gets KPIs of its own.
     """
-    lane = ["origin_warehouse", "dest_warehouse"]
-    ships = settled(shipment_sums(shipments.groupingSets([["supplier"], lane, ["category"]], "supplier", *lane, "category")))
-    stock = settled(inventory_sums(inventory.groupingSets([["warehouse"], ["category"]], "warehouse", "category")))
+
+    def sets(*groups: list[str]) -> tuple[list[list[str]], list[str]]:
+        return [[*per, *g] for g in groups], [*per, *(c for g in groups for c in g)]
+
+    groupings, columns = sets(["supplier"], ["origin_warehouse", "dest_warehouse"], ["category"])
+    ships = settled(shipment_sums(shipments.groupingSets(groupings, *columns)))
+    groupings, columns = sets(["warehouse"], ["category"])
+    stock = settled(inventory_sums(inventory.groupingSets(groupings, *columns)))
     return {
-        "supplier_performance": _supplier_kpis(ships.where("supplier IS NOT NULL"), loaded_at),
-        "warehouse_inventory_health": _warehouse_kpis(stock.where("warehouse IS NOT NULL"), loaded_at),
-        "route_analysis": _route_kpis(ships.where("origin_warehouse IS NOT NULL"), loaded_at),
-        "category_summary": _category_kpis(ships.where("category IS NOT NULL"), stock.where("category IS NOT NULL"), loaded_at),
+        "supplier_performance": _supplier_kpis(ships.where("supplier IS NOT NULL"), loaded_at, per),
+        "warehouse_inventory_health": _warehouse_kpis(stock.where("warehouse IS NOT NULL"), loaded_at, per),
+        "route_analysis": _route_kpis(ships.where("origin_warehouse IS NOT NULL"), loaded_at, per),
+        "category_summary": _category_kpis(ships.where("category IS NOT NULL"), stock.where("category IS NOT NULL"), loaded_at, per),
     }
 
 

@@ -67,13 +67,16 @@ def clean_product_attributes(df: DataFrame) -> list[Column]:
     ]
 
 
-def clean_products(product_records: DataFrame, loaded_at: str) -> DataFrame:
-    """One row per product code: the first arrival of every code that has a name."""
+def clean_products(product_records: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
+    """One row per product code: the first arrival of every code that has a name.
+
+    Rows that differ in the columns `per`, such as the run, are cleaned apart from each other.
+    """
     candidates = product_records.where(has_required_fields()).select(
         "code", "product_name", "brands", "quantity", "packaging",
-        "categories_tags", "countries_tags", "labels_tags", "ingest_seq",
+        "categories_tags", "countries_tags", "labels_tags", "ingest_seq", *per,
     )
-    first = keep_first(candidates, ["code"])
+    first = keep_first(candidates, ["code", *per])
     return first.select(
         F.col("code").alias("product_code"),
         *clean_product_attributes(first),
@@ -81,6 +84,7 @@ def clean_products(product_records: DataFrame, loaded_at: str) -> DataFrame:
         flatten_tags(F.col("countries_tags")).alias("countries_tags"),
         flatten_tags(F.col("labels_tags")).alias("labels_tags"),
         F.lit(loaded_at).alias("silver_loaded_at"),
+        *per,
     )
 
 
@@ -141,14 +145,15 @@ def type_inventory(inventory_records: DataFrame) -> DataFrame:
     )
 
 
-def clean_inventory(inventory_records: DataFrame, loaded_at: str, columns: Sequence[str] = INVENTORY_COLUMNS) -> DataFrame:
+def clean_inventory(inventory_records: DataFrame, loaded_at: str, columns: Sequence[str] = INVENTORY_COLUMNS, per: Sequence[str] = ()) -> DataFrame:
     """One stock line per (warehouse, product_code, snapshot_date), nulls equal: the first arrival.
 
-    A report that names its `columns` reads and shuffles no others but the key.
+    A report that names its `columns` reads and shuffles no others but the key. Lines that differ in the
+    columns `per`, such as the run, are cleaned apart from each other.
     """
-    needed = dict.fromkeys([*INVENTORY_KEY, *(c for c in columns if c != "silver_loaded_at"), "ingest_seq"])
-    first = keep_first(type_inventory(inventory_records).select(*needed), INVENTORY_KEY)
-    return first.withColumn("silver_loaded_at", F.lit(loaded_at)).select(*columns)
+    needed = dict.fromkeys([*INVENTORY_KEY, *per, *(c for c in columns if c != "silver_loaded_at"), "ingest_seq"])
+    first = keep_first(type_inventory(inventory_records).select(*needed), [*INVENTORY_KEY, *per])
+    return first.withColumn("silver_loaded_at", F.lit(loaded_at)).select(*columns, *per)
 
 
 def row_accounting(product_records: DataFrame, shipment_records: DataFrame, inventory_records: DataFrame) -> DataFrame:

@@ -50,6 +50,29 @@ def mark_complete(spark: SparkSession, layer_dir: str, run_id: str, rows: Mappin
     manifest.coalesce(1).write.mode("errorifexists").json(f"{layer_dir}/{run_id}/{MANIFEST}")
 
 
+def write_runs(df: DataFrame, staged_dir: str, layer_dir: str, table: str, run_ids: Mapping[str, str]) -> dict[str, int]:
+    """Write one table of several runs in one go; returns the row count of each run id.
+
+    `run_ids` gives the run id for each value of `run_stamp` in `df`. Files are written aside below
+    `staged_dir`, then each run's folder is moved to its place. A run without rows gets an empty table.
+    """
+    spark = df.sparkSession
+    counts = dict.fromkeys(run_ids.values(), 0)
+    df.hint("rebalance", "run_stamp").write.partitionBy("run_stamp").parquet(f"{staged_dir}/{table}")
+    written = spark.read.schema(df.schema).parquet(f"{staged_dir}/{table}").groupBy("run_stamp").count().collect()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(layer_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for stamp, rows in written:
+        place = hadoop.Path(table_dir(layer_dir, run_ids[stamp], table))
+        fs.mkdirs(place.getParent())
+        if not fs.rename(hadoop.Path(f"{staged_dir}/{table}/run_stamp={stamp}"), place):
+            raise OSError(f"Could not move {table} of run {stamp} to {place}")
+        counts[run_ids[stamp]] = rows
+    for run_id in set(run_ids.values()) - {run_ids[stamp] for stamp, _ in written}:
+        spark.createDataFrame([], df.drop("run_stamp").schema).write.parquet(table_dir(layer_dir, run_id, table))
+    return counts
+
+
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """True when a path glob matches anything, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
