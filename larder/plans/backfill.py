@@ -51,9 +51,8 @@ def backfill(spark: SparkSession, landed: dict[str, DataFrame], lake: str) -> No
     stored = {name: _stored(spark, lake, name, attempt, silver[name]) for name in ("shipments", "inventory")}
     kpis = gold.build_gold(stored["shipments"], stored["inventory"], loaded_at, RUN)
     kpi_rows = {name: snapshots.write_runs(table, staged, f"{lake}/gold", name, run_ids) for name, table in kpis.items()}
-    for run_id in run_ids.values():
-        snapshots.mark_complete(spark, f"{lake}/silver", run_id, {name: n[run_id] for name, n in rows.items()})
-        snapshots.mark_complete(spark, f"{lake}/gold", run_id, {name: n[run_id] for name, n in kpi_rows.items()})
+    snapshots.mark_runs_complete(spark, f"{staged}/silver", f"{lake}/silver", rows)
+    snapshots.mark_runs_complete(spark, f"{staged}/gold", f"{lake}/gold", kpi_rows)
 
 
 def _stored(spark: SparkSession, lake: str, name: str, attempt: str, like: DataFrame) -> DataFrame:

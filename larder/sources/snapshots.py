@@ -50,6 +50,25 @@ def mark_complete(spark: SparkSession, layer_dir: str, run_id: str, rows: Mappin
     manifest.coalesce(1).write.mode("errorifexists").json(f"{layer_dir}/{run_id}/{MANIFEST}")
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that nothing has taken yet."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(target)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(place.getParent())
+    if fs.exists(place) or not fs.rename(hadoop.Path(source), place):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def mark_runs_complete(spark: SparkSession, staged_dir: str, layer_dir: str, rows: Mapping[str, Mapping[str, int]]) -> None:
+    """Write the manifests of several runs; `rows` gives the row count of each run id for every table."""
+    listed = [(run_id, table, int(n)) for table, counts in rows.items() for run_id, n in counts.items()]
+    manifest = spark.createDataFrame(listed, MANIFEST_SCHEMA).withColumn("run", F.col("run_id"))
+    manifest.coalesce(1).write.partitionBy("run").json(f"{staged_dir}/{MANIFEST}")
+    for run_id in dict.fromkeys(run_id for run_id, _, _ in listed):
+        _move(spark, f"{staged_dir}/{MANIFEST}/run={run_id}", f"{layer_dir}/{run_id}/{MANIFEST}")
+
+
 def write_runs(df: DataFrame, staged_dir: str, layer_dir: str, table: str, run_ids: Mapping[str, str]) -> dict[str, int]:
     """Write one table of several runs in one go; returns the row count of each run id.
 
@@ -60,13 +79,8 @@ def write_runs(df: DataFrame, staged_dir: str, layer_dir: str, table: str, run_i
     counts = dict.fromkeys(run_ids.values(), 0)
     df.hint("rebalance", "run_stamp").write.partitionBy("run_stamp").parquet(f"{staged_dir}/{table}")
     written = spark.read.schema(df.schema).parquet(f"{staged_dir}/{table}").groupBy("run_stamp").count().collect()
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(layer_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for stamp, rows in written:
-        place = hadoop.Path(table_dir(layer_dir, run_ids[stamp], table))
-        fs.mkdirs(place.getParent())
-        if not fs.rename(hadoop.Path(f"{staged_dir}/{table}/run_stamp={stamp}"), place):
-            raise OSError(f"Could not move {table} of run {stamp} to {place}")
+        _move(spark, f"{staged_dir}/{table}/run_stamp={stamp}", table_dir(layer_dir, run_ids[stamp], table))
         counts[run_ids[stamp]] = rows
     for run_id in set(run_ids.values()) - {run_ids[stamp] for stamp, _ in written}:
         spark.createDataFrame([], df.drop("run_stamp").schema).write.parquet(table_dir(layer_dir, run_id, table))
