@@ -4,7 +4,7 @@ This is a deletion-neighbourhood join on words: a line's neighbourhood is the li
 with one word deleted. Two lines are within one edit exactly if their neighbourhoods meet in the right
 place. Emitting every variant of every line would multiply the corpus, and one edit leaves either the first
 or the last half of a line as it was. So lines first meet by the codes of these halves, and only lines that
-share a half with another one emit variants, with words deleted outside that half.
+share a half with another one need variants, with words deleted outside that half.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.shared import table
-from larder.llm.words import mixed, packed, run_codes, words_of
+from larder.llm.words import Words, mixed, run_codes, run_codes_without, words_of
 
-#: Kinds of keys: the whole line, its first half, its last half.
-WHOLE, FIRST, LAST = 0, 1, 2
-#: In place of the number of shared words: the line is known to repeat an earlier one.
-KNOWN = -(2**30)
+#: Kinds of rows. All lines below a key of the first kind repeat its earliest one; a line of the second is
+#: known to repeat one. HALF brings the words outside a half that lines share.
+EQUAL, KNOWN, HALF = range(3)
 
 
 def _half(size: np.ndarray) -> np.ndarray:
@@ -31,111 +30,115 @@ def _half(size: np.ndarray) -> np.ndarray:
     return 1 << np.maximum(np.log2(np.maximum(size - 1, 2) / 2 + 1e-9).astype(np.int64), 0)
 
 
-def _lines(batches: Iterator[pa.RecordBatch], edit_words: int) -> Iterator[pa.RecordBatch]:
-    """A row for each line and key; of equal lines in a chunk, only the earliest gets more than its whole-line key."""
+def _halves(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Codes of the halves of the lines `code[start:stop]`, the line of each, and where the words outside begin and end."""
+    sizes, parts = [_half(stop - start + d) for d in (0, 1, -1)], []
+    for i, size in enumerate(sizes):
+        row = np.flatnonzero(np.all([size != s for s in sizes[:i]], axis=0)) if i else np.arange(len(start))
+        a, b, q = start[row], stop[row], size[row]
+        parts.append((mixed(run_codes(code, a, a + q) + np.uint64(1)), row, a + q, b))
+        parts.append((mixed(run_codes(code, b - q, b) + np.uint64(2)), row, a, b - q))
+    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+
+
+def _variants(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each word of the runs `code[start:stop]`: its run, the run's code without it, and that code with its place."""
+    size = stop - start
+    run = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+    fewer = run_codes_without(code, start[run], stop[run], start[run] + place)
+    return run, fewer, mixed(fewer + mixed(place.astype(np.uint64) + np.uint64(1)))
+
+
+def _earliest(key: np.ndarray, doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Whether each row is at the earliest place of its key."""
+    order = np.lexsort((line, doc, key))
+    heads = np.flatnonzero(np.concatenate([np.ones(min(len(key), 1), bool), key[order][1:] != key[order][:-1]]))
+    head = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
+    out = np.zeros(len(key), bool)
+    out[order] = (doc[order] == doc[head]) & (line[order] == line[head])
+    return out
+
+
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, ...]]:
+    """Lines with words, chunk by chunk: first word, end, doc_id, number of the line and code of each."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for words in words_of(batch.column("text"), lower=True, lines=True):
-            size = np.diff(words.first)
-            number = np.arange(len(size)) - np.searchsorted(words.text, words.text)
-            full = np.flatnonzero(size)
-            if not len(full):
-                continue
-            start, stop, doc, line = words.first[:-1][full], words.first[1:][full], ids[words.text[full]], number[full]
-            whole = run_codes(words.code, start, stop)
-            order = np.lexsort((line, doc, whole))
-            heads = np.flatnonzero(np.concatenate([[True], whole[order][1:] != whole[order][:-1]]))
-            head = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
-            as_head = (doc[order] == doc[head]) & (line[order] == line[head])
-            earliest, later = order[as_head], order[~as_head]
-
-            parts = [(WHOLE, whole[earliest], earliest, np.zeros(len(earliest), np.int64))]
-            wide = earliest[(stop - start)[earliest] >= edit_words]
-            n = (stop - start)[wide]
-            halves = [_half(n + d) for d in (0, 1, -1)]
-            for i, half in enumerate(halves):
-                new = np.all([half != h for h in halves[:i]], axis=0) if i else np.ones(len(wide), bool)
-                row, q = wide[new], half[new]
-                parts.append((FIRST, run_codes(words.code, start[row], start[row] + q), row, q))
-                parts.append((LAST, run_codes(words.code, stop[row] - q, stop[row]), row, q))
-            kind = np.concatenate([np.full(len(p[1]), p[0]) for p in parts])
-            key, row, q = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
-            key = mixed(key + kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + q.astype(np.uint64))
-            # equal to an earlier line of the chunk: decided, and on its way to the document only
-            key = np.concatenate([key, mixed(whole[later] + doc[later].astype(np.uint64))])
-            kind, q = np.append(kind, np.full(len(later), WHOLE)), np.append(np.where(kind == LAST, -q, q), np.full(len(later), KNOWN))
-            row = np.concatenate([row, later])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key.view(np.int64)),
-                    pa.array(doc[row]),
-                    pa.array(line[row].astype(np.int32)),
-                    pa.array(q.astype(np.int32)),
-                    packed(words.code, start[row], np.where(kind == WHOLE, start[row], stop[row])),
-                ],
-                ["key", "doc_id", "line", "shared", "words"],
-            )
-
-
-def within_one_edit(a: bytes, b: bytes) -> bool:
-    """Whether two lines, two bytes a word, differ by one word changed, added or missing at most."""
-    if abs(len(a) - len(b)) > 2:
-        return False
-    most, i = min(len(a), len(b)), 0
-    while i < most and a[i : i + 2] == b[i : i + 2]:
-        i += 2
-    j = 0
-    while j < most - i and a[len(a) - j - 2 : len(a) - j] == b[len(b) - j - 2 : len(b) - j]:
-        j += 2
-    return max(len(a), len(b)) - i - j <= 2
+            number = np.arange(len(words.text)) - np.searchsorted(words.text, words.text)
+            full = np.flatnonzero(np.diff(words.first))
+            start, stop = words.first[:-1][full], words.first[1:][full]
+            if len(full):
+                yield words, start, stop, ids[words.text[full]], number[full], run_codes(words.code, start, stop)
+
+
+def _lines(batches: Iterator[pa.RecordBatch], edit_words: int) -> Iterator[pa.RecordBatch]:
+    """A row for each line and key; of equal lines in a chunk, only the earliest gets more than its whole-line key.
+
+    `place` is eight times the number of the line in its text, plus the kind of the row.
+    """
+    for words, start, stop, doc, line, whole in _found(batches):
+        first = _earliest(whole, doc, line)
+        earliest, later = np.flatnonzero(first), np.flatnonzero(~first)
+        parts = [(EQUAL, mixed(whole[earliest]), earliest)]
+        wide = earliest[(stop - start)[earliest] >= edit_words]
+        half, row, left, right = _halves(words.code, start[wide], stop[wide])
+        row = wide[row]
+        parts += [(KNOWN, mixed(whole[later] + doc[later].astype(np.uint64)), later), (HALF, half, row)]
+        kind = np.concatenate([np.full(len(p[1]), p[0]) for p in parts])
+        key, at = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+        text, begin = words.data.tobytes().lower(), np.append(words.begin, len(words.data))
+        outside = [text[a:b].rstrip() for a, b in zip(begin[left].tolist(), begin[right].tolist(), strict=True)]
+        outside = pa.array([b""] * (len(key) - len(outside)) + outside, pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc[at]), pa.array(8 * line[at] + kind), outside], ["key", "doc_id", "place", "words"])
 
 
 class _Neighbourhoods:
-    """Lines seen below one key, found again by equal variants."""
+    """Lines seen below one key, found again by the codes of their variants."""
 
     def __init__(self) -> None:
-        self.lines: set[bytes] = set()
-        self.variants: dict[int, bytes] = {}
+        self.lines: set[int] = set()
+        self.fewer: set[int] = set()
+        self.changed: set[int] = set()
 
-    def repeats(self, line: bytes, shared: int) -> bool:
-        """Whether an earlier line is within one edit; remembers `line`."""
+    def repeats(self, line: int, fewer: list[int], changed: list[int]) -> bool:
+        """Whether an earlier line is within one edit; remembers the line."""
         if line in self.lines:
             return True
-        size = len(line)
-        places = range(2 * shared, size, 2) if shared > 0 else range(0, size + 2 * shared, 2)
-        keys = [hash((size, i, line[:i] + line[i + 2 :])) for i in places]  # the same place changed
-        fewer = [hash(line[:i] + line[i + 2 :]) for i in places]  # this line has a word more
-        found = any((other := self.variants.get(k)) is not None and within_one_edit(line, other) for k in (*keys, *fewer, hash((line,))))
+        found = line in self.fewer or not self.lines.isdisjoint(fewer) or not self.changed.isdisjoint(changed)
         self.lines.add(line)
-        for k in keys:
-            self.variants.setdefault(k, line)
-        self.variants.setdefault(hash(line), line)
-        for i in places:
-            self.variants.setdefault(hash((line[:i] + line[i + 2 :],)), line)
+        self.fewer.update(fewer)
+        self.changed.update(changed)
         return found
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines with an earlier line within the bound; rows come sorted by key, doc_id and line."""
-    last, place, seen = (None, None, None), None, _Neighbourhoods()
+    """Lines with an earlier line within the bound; rows come sorted by key, doc_id and place."""
+    last, head, seen = (None, None, None), None, _Neighbourhoods()
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, doc, line, shared = (batch.column(c).to_numpy() for c in ("key", "doc_id", "line", "shared"))
+        key, doc, place = (batch.column(c).to_numpy() for c in ("key", "doc_id", "place"))
+        line, kind = (place >> 3).astype(np.int32), place & 7
         again = np.concatenate([[key[0] == last[0]], key[1:] == key[:-1]])
         moved = np.concatenate([[(doc[0], line[0]) != last[1:]], (doc[1:] != doc[:-1]) | (line[1:] != line[:-1])])
         lone = ~again & ~np.append(again[1:], True)
-        gone = shared == KNOWN
+        gone = kind == KNOWN
         # equal lines: all but the first place of the line, which repeated rows show more than once
-        for i in np.flatnonzero((shared == 0) & ~lone).tolist():
-            if not again[i]:
-                place = (doc[i], line[i])
-            gone[i] = (doc[i], line[i]) != place
-        halves = np.flatnonzero((shared != KNOWN) & (shared != 0) & ~lone)
-        for i, own in zip(halves.tolist(), batch.column("words").take(pa.array(halves)).to_pylist(), strict=True):
+        for i in np.flatnonzero((kind == EQUAL) & ~lone).tolist():
             if not again[i]:
-                seen = _Neighbourhoods()
-            gone[i] = (moved[i] or not again[i]) and seen.repeats(own, int(shared[i]))
+                head = (doc[i], line[i])
+            gone[i] = (doc[i], line[i]) != head
+        halves = np.flatnonzero((kind == HALF) & ~lone)
+        for words in words_of(batch.column("words").take(pa.array(halves)).cast(pa.string()), lower=True):
+            start, stop = words.first[:-1], words.first[1:]
+            _, fewer, changed = (x.tolist() for x in _variants(words.code, start, stop))
+            whole, first = run_codes(words.code, start, stop).tolist(), words.first.tolist()
+            for j, i in enumerate(halves[words.row : words.row + len(whole)].tolist()):
+                if not again[i]:
+                    seen = _Neighbourhoods()
+                own = slice(first[j], first[j + 1])
+                gone[i] = (moved[i] or not again[i]) and seen.repeats(whole[j], fewer[own], changed[own])
         last = (key[-1], doc[-1], line[-1])
         yield pa.RecordBatch.from_arrays([pa.array(doc[gone]), pa.array(line[gone])], ["doc_id", "line"])
 
@@ -153,9 +156,9 @@ def without_repeated_lines(docs: DataFrame, edit_words: int = 10) -> DataFrame:
     docs = docs.drop("lines_before", "lines_removed")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     gone = (
-        keyed.mapInArrow(partial(_lines, edit_words=edit_words), "key long, doc_id long, line int, shared int, words binary")
+        keyed.mapInArrow(partial(_lines, edit_words=edit_words), "key long, doc_id long, place long, words binary")
         .repartition("key")
-        .sortWithinPartitions("key", "doc_id", "line")
+        .sortWithinPartitions("key", "doc_id", "place")
         .mapInArrow(_repeats, "doc_id long, line int")
         .groupBy(F.col("doc_id").alias("_gone_from"))
         .agg(F.collect_set("line").alias("_gone"))

@@ -2,7 +2,7 @@
 
 A suffix tree of the whole corpus fits no machine, so it is built in parts. Every window of WINDOW words
 holds an anchor: the three words in it whose code is smallest. Equal windows have equal anchors, so only
-suffixes at anchors are needed. Each takes along the words of all windows around its anchor, and suffixes
+suffixes at anchors are needed. Each takes along a 64-bit code of every window around its anchor, and suffixes
 are dealt out by the anchor, which is their prefix. One prefix makes one subtree, read in the order of
 doc_id and kept as its inner nodes at depth WINDOW: a window is a repeat when its node was first reached
 from a smaller doc_id. A subtree's size follows the different windows below its prefix, not the number of
@@ -61,42 +61,46 @@ def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
             smallest = np.empty(len(doc), np.int64)
             smallest[order] = np.repeat(doc[order][heads], np.diff(np.append(heads, len(doc))))
             first = doc == smallest
-            place = start - words.first[text]
+            opens = np.arange(len(words.code) - window + 1)
+            windows = run_codes(words.code, opens, opens + window)
+            # 32 bits of the prefix and the first word's place share a column, which keeps the shuffle small:
+            # two prefixes in one subtree do no harm, as windows are told apart by their own codes
+            dealt = np.where(first, prefix, mixed(doc.astype(np.uint64) + prefix)) >> np.uint64(32) << np.uint64(32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.where(first, prefix, mixed(doc.astype(np.uint64) + prefix)).view(np.int64)),
+                    pa.array((dealt + (start - words.first[text]).astype(np.uint64)).view(np.int64)),
                     pa.array(doc),
-                    pa.array(place.astype(np.int32)),
-                    pa.array((place + end - start).astype(np.int32)),
-                    packed(words.code, start, np.where(first, end, start)),
+                    pa.array(np.where(first, 0, end - start).astype(np.int32)),
+                    packed(windows, start, np.where(first, end - window + 1, start)),
                 ],
-                ["prefix", "doc_id", "start", "stop", "words"],
+                ["place", "doc_id", "known", "windows"],
             )
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows; rows come sorted by prefix and doc_id."""
-    below, nodes, wide = None, {}, 2 * window
+    below, nodes = None, {}
     for batch in batches:
-        prefix = batch.column("prefix").to_numpy()
+        place, doc, known = (batch.column(c).to_numpy() for c in ("place", "doc_id", "known"))
+        prefix, start = place >> 32, place & 0xFFFFFFFF
         same = prefix[1:] == prefix[:-1]
         alone = ~np.concatenate([[True], same]) & ~np.concatenate([same, [True]])
-        told = np.diff(np.frombuffer(batch.column("words").buffers()[1], np.int32)[batch.column("words").offset :][: len(prefix) + 1]) == 0
-        out = [(d, a, b) for d, a, b in zip(*(batch.column(c).filter(pa.array(told)).to_pylist() for c in ("doc_id", "start", "stop")), strict=True)]
+        told = known > 0
+        out = list(zip(doc[told].tolist(), start[told].tolist(), (start + known)[told].tolist(), strict=True))
         rows = np.flatnonzero(~alone & ~told)
-        some = batch.take(pa.array(rows))
-        for key, doc, start, words in zip(prefix[rows].tolist(), *(some.column(c).to_pylist() for c in ("doc_id", "start", "words")), strict=True):
+        codes = batch.column("windows").take(pa.array(rows)).to_pylist()
+        for key, doc, start, windows in zip(*(x[rows].tolist() for x in (prefix, doc, start)), codes, strict=True):
             if key != below:
                 below, nodes = key, {}
             since = None
-            for i in range(0, len(words) - wide + 2, 2):
-                if nodes.setdefault(words[i : i + wide], doc) < doc:
+            for i, code in enumerate(np.frombuffer(windows, np.uint64).tolist()):
+                if nodes.setdefault(code, doc) < doc:
                     since = i if since is None else since
                 elif since is not None:
-                    out.append((doc, start + since // 2, start + i // 2 + window - 1))
+                    out.append((doc, start + since, start + i + window - 1))
                     since = None
             if since is not None:
-                out.append((doc, start + since // 2, start + len(words) // 2))
+                out.append((doc, start + since, start + len(windows) // 8 + window - 1))
         doc, start, stop = zip(*out, strict=True) if out else ((), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32())], ["doc_id", "start", "stop"])
 
@@ -129,11 +133,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     suffixes = docs.where("doc_id IS NOT NULL").mapInArrow(
-        partial(_suffixes, window=window), "prefix long, doc_id long, start int, stop int, words binary"
+        partial(_suffixes, window=window), "place long, doc_id long, known int, windows binary"
     )
     spans = (
-        suffixes.repartition("prefix")
-        .sortWithinPartitions("prefix", "doc_id")
+        suffixes.repartition(F.shiftright("place", 32))
+        .sortWithinPartitions(F.shiftright("place", 32), "doc_id")
         .mapInArrow(partial(_repeats, window=window), "doc_id long, start int, stop int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

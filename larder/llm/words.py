@@ -108,16 +108,20 @@ def run_codes(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarr
     return mixed((total[stop] - total[start]) * _powers(_STEP_BACK, len(code) + 1)[start] + (stop - start).astype(np.uint64))
 
 
-def packed(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
-    """The runs of words `code[start:stop]` as binary values of two bytes a word.
+def run_codes_without(code: np.ndarray, start: np.ndarray, stop: np.ndarray, gap: np.ndarray) -> np.ndarray:
+    """The codes that `run_codes` gives to `code[start:stop]` once word `gap` is taken out."""
+    total = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * _powers(_STEP, len(code)), out=total[1:])
+    left = total[gap] - total[start] + (total[stop] - total[gap + 1]) * np.uint64(_STEP_BACK)
+    return mixed(left * _powers(_STEP_BACK, len(code) + 1)[start] + (stop - start - 1).astype(np.uint64))
 
-    Two different runs of thirteen words are equal by chance once in 2**208.
-    """
+
+def packed(code: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+    """The codes `code[start:stop]` as binary values of eight bytes a code."""
     size = stop - start
     first = np.concatenate([[0], np.cumsum(size)])
     place = np.arange(first[-1]) + np.repeat(start - first[:-1], size)
-    short = (code >> np.uint64(48)).astype("<u2")[place]
-    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(short)])
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((8 * first).astype(np.int32)), pa.py_buffer(code[place])])
 
 
 def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from larder.llm import repeated_lines
 
 
@@ -70,3 +72,9 @@ def test_repeated_rows_keep_their_text(spark):
         out = sorted((r.doc_id or -1, r.text) for r in repeated_lines.without_repeated_lines(docs.repartition(parts)).collect())
         assert out == [(-1, line), (2, line), (2, line), (5, "new")]
     assert repeated_lines.without_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_one_template_with_two_different_words_in_each_line(spark):
+    text = F.format_string("dear customer your order %d left our store today and will reach %d within three days", "id", "id")
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert repeated_lines.without_repeated_lines(docs).where("lines_removed > 0").count() == 0

@@ -7,6 +7,8 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from larder.llm import repeated_passages
 
 
@@ -53,3 +55,9 @@ def test_rows_without_id_and_repeated_rows(spark):
     out = sorted((r.doc_id or -1, r.n_words, r.n_removed) for r in repeated_passages.without_repeated_passages(docs).collect())
     assert out == [(-1, 15, 0), (2, 15, 0), (2, 15, 0), (3, 15, 15)]
     assert repeated_passages.without_repeated_passages(docs.where("false")).count() == 0
+
+
+def test_one_template_with_a_different_word_in_each_text(spark):
+    text = F.format_string("dear customer your order %d left our store today and will reach you within three days", "id")
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert repeated_passages.without_repeated_passages(docs).where("n_removed > 0").count() == 0
