@@ -4,7 +4,8 @@ This is a deletion-neighbourhood join on words: a line's neighbourhood is the li
 with one word deleted. Two lines are within one edit exactly if their neighbourhoods meet in the right
 place. Emitting every variant of every line would multiply the corpus, and one edit leaves either the first
 or the last half of a line as it was. So lines first meet by the codes of these halves, and only lines that
-share a half with another one need variants, with words deleted outside that half.
+share a half with another one need variants, with words deleted outside that half. A half that many
+different lines share is too much for one task: its lines send their variants out as rows, and meet there.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from larder.llm.shared import table
 from larder.llm.words import Words, mixed, run_codes, run_codes_without, words_of
 
 #: Kinds of rows. All lines below a key of the first kind repeat its earliest one; a line of the second is
-#: known to repeat one. HALF brings the words outside a half that lines share.
-EQUAL, KNOWN, HALF = range(3)
+#: known to repeat one. HALF brings the words outside a half that lines share. Of the last two, which stand
+#: for a line with a word taken out and for a whole one, each repeats an earlier one of the other kind.
+EQUAL, KNOWN, HALF, LONGER, SHORTER = range(5)
+#: Different lines that share a half, from which on they meet by their variants, and the share of all lines
+#: (one in so many) by which they are counted.
+CROWD, COUNTED = 16_384, 32
 
 
 def _half(size: np.ndarray) -> np.ndarray:
@@ -72,23 +77,41 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarra
                 yield words, start, stop, ids[words.text[full]], number[full], run_codes(words.code, start, stop)
 
 
-def _lines(batches: Iterator[pa.RecordBatch], edit_words: int) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], edit_words: int, counted: int) -> Iterator[pa.RecordBatch]:
+    """Halves of one in `counted` different lines."""
+    for words, start, stop, _, _, whole in _found(batches):
+        some = np.flatnonzero((stop - start >= edit_words) & (whole % np.uint64(counted) == 0))
+        key, row, _, _ = _halves(words.code, start[some], stop[some])
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(whole[some][row].view(np.int64))], ["key", "whole"])
+
+
+def _lines(batches: Iterator[pa.RecordBatch], edit_words: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each line and key; of equal lines in a chunk, only the earliest gets more than its whole-line key.
 
     `place` is eight times the number of the line in its text, plus the kind of the row.
     """
     for words, start, stop, doc, line, whole in _found(batches):
         first = _earliest(whole, doc, line)
-        earliest, later = np.flatnonzero(first), np.flatnonzero(~first)
+        earliest, known = np.flatnonzero(first), [np.flatnonzero(~first)]
         parts = [(EQUAL, mixed(whole[earliest]), earliest)]
         wide = earliest[(stop - start)[earliest] >= edit_words]
         half, row, left, right = _halves(words.code, start[wide], stop[wide])
-        row = wide[row]
-        parts += [(KNOWN, mixed(whole[later] + doc[later].astype(np.uint64)), later), (HALF, half, row)]
+        row, many = wide[row], np.isin(half, crowded)
+        if many.any():
+            key, own, a, b = half[many], row[many], left[many], right[many]
+            run, fewer, changed = _variants(words.code, a, b)
+            changed, fewer, run = mixed(changed ^ key[run]), mixed(fewer + key[run]), own[run]
+            # a later line of a variant is decided, and matters only where it is the earliest
+            first = _earliest(changed, doc[run], line[run])
+            known.append(np.unique(run[~first]))
+            open_ = _earliest(fewer, doc[run], line[run]) | ~np.isin(run, known[-1])
+            parts += [(EQUAL, changed[first], run[first]), (LONGER, fewer[open_], run[open_]), (SHORTER, mixed(run_codes(words.code, a, b) + key), own)]
+        later = np.concatenate(known)
+        parts += [(KNOWN, mixed(whole[later] + doc[later].astype(np.uint64)), later), (HALF, half[~many], row[~many])]
         kind = np.concatenate([np.full(len(p[1]), p[0]) for p in parts])
         key, at = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
         text, begin = words.data.tobytes().lower(), np.append(words.begin, len(words.data))
-        outside = [text[a:b].rstrip() for a, b in zip(begin[left].tolist(), begin[right].tolist(), strict=True)]
+        outside = [text[a:b].rstrip() for a, b in zip(begin[left[~many]].tolist(), begin[right[~many]].tolist(), strict=True)]
         outside = pa.array([b""] * (len(key) - len(outside)) + outside, pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc[at]), pa.array(8 * line[at] + kind), outside], ["key", "doc_id", "place", "words"])
 
@@ -114,7 +137,7 @@ class _Neighbourhoods:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines with an earlier line within the bound; rows come sorted by key, doc_id and place."""
-    last, head, seen = (None, None, None), None, _Neighbourhoods()
+    last, head, seen, kinds = (None, None, None), None, _Neighbourhoods(), set()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -129,6 +152,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not again[i]:
                 head = (doc[i], line[i])
             gone[i] = (doc[i], line[i]) != head
+        for i in np.flatnonzero((kind >= LONGER) & ~lone).tolist():
+            if not again[i]:
+                kinds = set()
+            gone[i] = LONGER + SHORTER - kind[i] in kinds
+            kinds.add(int(kind[i]))
         halves = np.flatnonzero((kind == HALF) & ~lone)
         for words in words_of(batch.column("words").take(pa.array(halves)).cast(pa.string()), lower=True):
             start, stop = words.first[:-1], words.first[1:]
@@ -155,8 +183,11 @@ def without_repeated_lines(docs: DataFrame, edit_words: int = 10) -> DataFrame:
     """
     docs = docs.drop("lines_before", "lines_removed")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    halves = keyed.mapInArrow(partial(_counted, edit_words=edit_words, counted=COUNTED), "key long, whole long").distinct()
+    crowded = halves.groupBy("key").count().where(F.col("count") >= CROWD // COUNTED).select("key").toArrow()
+    crowded = crowded.column("key").to_numpy().view(np.uint64)
     gone = (
-        keyed.mapInArrow(partial(_lines, edit_words=edit_words), "key long, doc_id long, place long, words binary")
+        keyed.mapInArrow(partial(_lines, edit_words=edit_words, crowded=crowded), "key long, doc_id long, place long, words binary")
         .repartition("key")
         .sortWithinPartitions("key", "doc_id", "place")
         .mapInArrow(_repeats, "doc_id long, line int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import repeated_lines
@@ -53,7 +54,10 @@ def made_up_rows(seed=11):
     return [(i - 9, t) for i, t in enumerate(texts)]
 
 
-def test_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeated_lines.CROWD, 2])
+def test_lines_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_lines, "CROWD", crowd)
+    monkeypatch.setattr(repeated_lines, "COUNTED", 1)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 3, 5) for r in rows], "doc_id long, text string, n_chars int, line int").repartition(6)
     out = repeated_lines.without_repeated_lines(docs).collect()
