@@ -32,11 +32,15 @@ def _emissions(chain: Chain, features: np.ndarray) -> np.ndarray:
 
 def decode(chain: Chain, features: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The likeliest tags of every sequence (Viterbi)."""
+    return decode_scores(chain, _emissions(chain, features), first)
+
+
+def decode_scores(chain: Chain, score: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The likeliest tags where `score` has the summed weights of each item's features for every tag."""
     start, active = _plan(first)
-    tags = np.zeros(len(features), np.int8)
+    tags = np.zeros(len(score), np.int8)
     if not len(start):
         return tags
-    score = _emissions(chain, features)
     best, back = score[start], []
     for t in range(1, len(active)):
         m = active[t]

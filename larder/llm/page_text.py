@@ -11,6 +11,7 @@ import html
 import random
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -20,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.chains import Chain, decode, fit
+from larder.llm.chains import Chain, decode_scores, fit
 from larder.llm.shared import table
 
-#: Length of the feature table, and features of a block at most.
-TABLE, COLUMNS = 2**14, 24
+#: Length of the feature table.
+TABLE = 2**14
 #: Example pages to learn from.
 EXAMPLES = 1500
 
@@ -103,18 +104,34 @@ def _index(name: str) -> int:
     return 1 + zlib.crc32(name.encode()) % (TABLE - 1)
 
 
-def features(found: list[Block]) -> np.ndarray:
-    """Feature indices of the blocks of one page."""
-    out = np.zeros((len(found), COLUMNS), np.int32)
-    for row, block in zip(out, found, strict=True):
+def _indices(found: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature indices of all blocks in a row, and how many each block has."""
+    out, sizes = array("i"), []
+    for block in found:
         size = len(block.text)
         names = [f"length {min(size.bit_length(), 9)}", f"links {4 * min(block.linked, size) // size}", f"stop {block.text[-1] in '.!?…'}"]
         names += [f"in {block.around[-1][0]}"] if block.around else []
         names += dict.fromkeys([f"tag {tag}" for tag, _ in block.around] + [f"name {n}" for _, own in block.around for n in own])
-        row[: len(names)] = [_index(n) for n in names[:COLUMNS]]
+        out.extend(map(_index, names))
+        sizes.append(len(names))
+    return np.array(out, np.int32), np.array(sizes, np.int64)
+
+
+def features(found: list[Block]) -> np.ndarray:
+    """Feature indices of blocks, a row for each, as wide as the block with most features needs."""
+    index, sizes = _indices(found)
+    out = np.zeros((len(found), sizes.max(initial=0)), np.int32)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = index
     return out
 
 
+def _scores(chain: Chain, found: list[Block]) -> np.ndarray:
+    """Summed weights of each block's features for every tag."""
+    index, sizes = _indices(found)
+    block = np.repeat(np.arange(len(found)), sizes)
+    return np.stack([np.bincount(block, weight[index], len(found)) for weight in chain.emit.T], 1)
+
+
 #: Names that web pages give to their parts.
 MAIN_NAMES = ["article", "content", "post", "entry", "story", "main", "text", "body", "page-content", "post-body", "entry-content", "article-body"]
 OTHER_NAMES = (
@@ -156,7 +173,7 @@ def train(examples: int = EXAMPLES, seed: int = 1) -> Chain:
     rng = random.Random(seed)
     pages = [blocks(example_page(rng)) for _ in range(examples)]
     tags = np.array([b.text[0] == "+" for page in pages for b in page], np.int64)
-    return fit(np.concatenate([features(p) for p in pages]), tags, np.cumsum([0, *map(len, pages)]), TABLE, 2, rounds=150, decay=1e-3)
+    return fit(features([b for page in pages for b in page]), tags, np.cumsum([0, *map(len, pages)]), TABLE, 2, rounds=150, decay=1e-3)
 
 
 def page_texts(pages: DataFrame, chain: Chain) -> DataFrame:
@@ -170,7 +187,7 @@ def page_texts(pages: DataFrame, chain: Chain) -> DataFrame:
         for batch in batches:
             found = [blocks(page.as_py() or "") for page in batch.column("html")]
             first = np.cumsum([0, *map(len, found)])
-            tags = decode(chain, np.concatenate([np.zeros((0, COLUMNS), np.int32), *map(features, found)]), first)
+            tags = decode_scores(chain, np.concatenate([np.zeros((0, 2)), *(_scores(chain, own) for own in found)]), first)
             texts = ["\n".join(b.text for b, tag in zip(own, tags[a:], strict=False) if tag) for own, a in zip(found, first[:-1], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -45,6 +45,13 @@ def test_written_out_pages(spark, chain):
     assert texts[6] == "\n".join(["word"] * 20_000)
 
 
+def test_names_next_to_the_text_count_however_many_stand_around(spark, chain):
+    outer = " ".join(f"theme{a}{b}" for a in "abcdefgh" for b in "vwxyz")
+    page = f"<body class='{outer}'><article><p>The story goes on here.</p><div class=comments><p>Nice article, thank you!</p></div></article></body>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert page_text.page_texts(pages, chain).first().text == "The story goes on here."
+
+
 def test_pages_table(spark, sf001):
     source = {r.page_id: r.html for r in spark.read.parquet(os.path.join(sf001, "pages.parquet")).collect()}
     for r in page_text.main_texts(spark, sf001).collect():
