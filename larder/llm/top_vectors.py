@@ -56,7 +56,7 @@ def bit_sliced_sums(values: np.ndarray, weights: np.ndarray, negative: np.ndarra
             _add(slices, level, np.zeros_like(slices[level][0]))
         level += 1
     none = np.zeros((len(weights), width // 64), np.uint64)
-    return [s[0] if s else none for s in slices]
+    return [s[0] if s else none for s in slices] or [none]
 
 
 def _near_the_top(slices: list[np.ndarray], rows: int, k: int, slack: np.ndarray) -> np.ndarray:

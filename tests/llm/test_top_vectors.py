@@ -51,3 +51,8 @@ def test_index_leaves_few_rows_to_decide():
     for i in range(50):
         assert near[i][np.argsort(-(rows @ rows[i]))[:11]].all()
     assert near.mean() < 0.1
+
+
+def test_only_query_is_the_zero_vector():
+    rows = np.arange(60).reshape(20, 3)
+    assert top_vectors.top_of_block(np.zeros((1, 3), np.int64), rows, 5).all()
