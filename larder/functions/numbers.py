@@ -8,6 +8,8 @@ depend on how rows are partitioned.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from larder.functions.text import strip_space
 
 #: Type of whole numbers that may pass 64 bits.
 WHOLE = "decimal(38,0)"
+#: From here on a total in cents can't be divided exactly.
+MOST_CENTS = Decimal(10**31)
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -48,8 +52,20 @@ def parse_money(c: Column) -> Column:
 
 
 def to_cents(x: Column) -> Column:
-    """Exact whole cents of an amount already rounded to 2 places; sums of them have room for 10**36."""
-    return F.rint(x * F.lit(100.0)).cast(WHOLE)
+    """Exact whole cents of an amount already rounded to 2 places; null from 10**38 cents on."""
+    return F.rint(x * F.lit(100.0)).try_cast(WHOLE)
+
+
+def sum_cents(x: Column, none: int | None = None) -> Column:
+    """Exact total of amounts in cents, `none` if there are no amounts.
+
+    Null if the total or a single amount is too large for exact sums, so that one absurd amount costs its own
+    group the total and nothing else.
+    """
+    cents = to_cents(x)
+    total = F.try_sum(cents)
+    exact = (F.count(x) == F.count(cents)) & (F.abs(total) < MOST_CENTS)
+    return F.when(F.count(x) == 0, F.lit(none).cast(WHOLE)).when(exact, total)
 
 
 def cents_to_amount(cents: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Every aggregate is a single hash aggregation with map-side partial aggregation, so hot suppliers
 or products are combined inside each task before the shuffle. Money is summed as integer cents
-(exact and independent of partitioning); rates and other means are rounded half-even as pandas
+(exact and independent of partitioning), and a total that its column can't hold is null; rates and other means are rounded half-even as pandas
 rounds.
 """
 
@@ -18,7 +18,7 @@ from larder.functions.numbers import (
     mean_cents_half_even,
     pct_half_even,
     round_half_even,
-    to_cents,
+    sum_cents,
 )
 from larder.functions.text import route_label
 from larder.sources.lake import settled
@@ -37,9 +37,9 @@ def shipment_sums(grouped: GroupedData) -> DataFrame:
         F.count_if(F.col("status") == "Delivered").alias("_delivered"),
         F.count_if(F.col("status") == "Delayed").alias("_delayed"),
         round_half_even(F.avg("transit_days"), 1).alias("_days"),
-        F.sum(to_cents(F.col("freight_cost_usd"))).alias("_cents"),
+        sum_cents(F.col("freight_cost_usd")).alias("_cents"),
         F.count("freight_cost_usd").alias("_priced"),
-        F.sum("quantity_units").alias("_units"),
+        F.try_sum("quantity_units").alias("_units"),
     )
 
 
@@ -47,64 +47,65 @@ def inventory_sums(grouped: GroupedData) -> DataFrame:
     """Sums of grouped stock lines from which every stock KPI follows."""
     return grouped.agg(
         F.count_distinct("product_code").alias("_skus"),
-        F.sum("stock_units").alias("_stock"),
-        F.sum(to_cents(F.col("total_inventory_value"))).alias("_value"),
+        F.try_sum("stock_units").alias("_stock"),
+        sum_cents(F.col("total_inventory_value"), none=0).alias("_value"),
         F.count_if(F.col("needs_reorder")).alias("_due"),
         round_half_even(F.avg("stock_units"), 1).alias("_per_line"),
-        F.sum(to_cents(F.col("unit_cost_usd"))).alias("_cents"),
+        sum_cents(F.col("unit_cost_usd")).alias("_cents"),
         F.count("unit_cost_usd").alias("_priced"),
     )
 
 
-def _total(cents: str) -> Column:
-    return cents_to_amount(F.coalesce(F.col(cents), F.lit(0)))
+def _freight() -> Column:
+    """Total freight; 0 where no shipment has a price."""
+    return cents_to_amount(F.when(F.col("_priced") == 0, F.lit(0)).otherwise(F.col("_cents")))
 
 
 def _mean() -> Column:
     return mean_cents_half_even(F.col("_cents"), F.col("_priced"))
 
 
-def _supplier_kpis(sums: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
+def _supplier_kpis(sums: DataFrame, loaded_at: str | Column, per: Sequence[str] = ()) -> DataFrame:
     return sums.select(
         *per,
         "supplier", F.col("_shipments").alias("total_shipments"), F.col("_delivered").alias("delivered_count"),
         F.col("_delayed").alias("delayed_count"), F.col("_days").alias("avg_transit_days"),
-        _mean().alias("avg_freight_cost_usd"), _total("_cents").alias("total_freight_cost"),
+        _mean().alias("avg_freight_cost_usd"), _freight().alias("total_freight_cost"),
         F.col("_units").alias("total_units_shipped"),
         pct_half_even(F.col("_delivered"), F.col("_shipments")).alias("delivery_rate_pct"),
         F.lit(loaded_at).alias("gold_loaded_at"),
     )
 
 
-def _route_kpis(sums: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
+def _route_kpis(sums: DataFrame, loaded_at: str | Column, per: Sequence[str] = ()) -> DataFrame:
     return sums.select(
         *per,
         "origin_warehouse", "dest_warehouse", F.col("_shipments").alias("shipment_count"), F.col("_units").alias("total_units"),
-        _mean().alias("avg_freight_cost"), _total("_cents").alias("total_freight_cost"),
+        _mean().alias("avg_freight_cost"), _freight().alias("total_freight_cost"),
         F.col("_days").alias("avg_transit_days"), F.col("_delayed").alias("delayed_shipments"),
         route_label(F.col("origin_warehouse"), F.col("dest_warehouse")).alias("route"),
         F.lit(loaded_at).alias("gold_loaded_at"),
     )
 
 
-def _warehouse_kpis(sums: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
+def _warehouse_kpis(sums: DataFrame, loaded_at: str | Column, per: Sequence[str] = ()) -> DataFrame:
     return sums.select(
         *per,
         "warehouse", F.col("_skus").alias("total_skus"), F.col("_stock").alias("total_stock_units"),
-        _total("_value").alias("total_inventory_value"), F.col("_due").alias("skus_needing_reorder"),
+        cents_to_amount(F.col("_value")).alias("total_inventory_value"), F.col("_due").alias("skus_needing_reorder"),
         F.col("_per_line").alias("avg_stock_per_sku"), _mean().alias("avg_unit_cost"),
         pct_half_even(F.col("_due"), F.col("_skus")).alias("reorder_alert_pct"),
         F.lit(loaded_at).alias("gold_loaded_at"),
     )
 
 
-def _category_kpis(shipped: DataFrame, stocked: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> DataFrame:
+def _category_kpis(shipped: DataFrame, stocked: DataFrame, loaded_at: str | Column, per: Sequence[str] = ()) -> DataFrame:
     """The join sees one row per category and side."""
     ship = shipped.select(
         *per, "category", F.col("_shipments").alias("total_shipments"), F.col("_units").alias("total_units_shipped"),
-        _total("_cents").alias("total_freight_cost"), F.col("_days").alias("avg_transit_days"),
+        _freight().alias("total_freight_cost"), F.col("_days").alias("avg_transit_days"),
     )
-    inv = stocked.select(*per, "category", _total("_value").alias("total_stock_value"), F.col("_skus").alias("total_skus"), F.col("_due").alias("skus_needing_reorder"))
+    inv = stocked.select(*per, "category", cents_to_amount(F.col("_value")).alias("total_stock_value"), F.col("_skus").alias("total_skus"), F.col("_due").alias("skus_needing_reorder"))
     return ship.join(inv, [*per, "category"], "full").select(
         *per, "category", "total_shipments", "total_units_shipped", "total_freight_cost", "avg_transit_days",
         "total_stock_value", "total_skus", "skus_needing_reorder",
@@ -144,6 +145,16 @@ def gold_table(name: str, shipments: DataFrame, inventory: DataFrame, loaded_at:
     return {"supplier_performance": supplier_performance_table, "route_analysis": route_analysis_table}[name](shipments, loaded_at)
 
 
+def tables_from_sums(ships: DataFrame, stock: DataFrame, loaded_at: str | Column, per: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The four Gold tables from the sums of every group; columns of other groupings are null."""
+    return {
+        "supplier_performance": _supplier_kpis(ships.where("supplier IS NOT NULL"), loaded_at, per),
+        "warehouse_inventory_health": _warehouse_kpis(stock.where("warehouse IS NOT NULL"), loaded_at, per),
+        "route_analysis": _route_kpis(ships.where("origin_warehouse IS NOT NULL"), loaded_at, per),
+        "category_summary": _category_kpis(ships.where("category IS NOT NULL"), stock.where("category IS NOT NULL"), loaded_at, per),
+    }
+
+
 def build_gold(shipments: DataFrame, inventory: DataFrame, loaded_at: str, per: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The four Gold tables from one read of Silver shipments and one of Silver inventory.
 
@@ -159,12 +170,7 @@ def build_gold(shipments: DataFrame, inventory: DataFrame, loaded_at: str, per:
     ships = settled(shipment_sums(shipments.groupingSets(groupings, *columns)))
     groupings, columns = sets(["warehouse"], ["category"])
     stock = settled(inventory_sums(inventory.groupingSets(groupings, *columns)))
-    return {
-        "supplier_performance": _supplier_kpis(ships.where("supplier IS NOT NULL"), loaded_at, per),
-        "warehouse_inventory_health": _warehouse_kpis(stock.where("warehouse IS NOT NULL"), loaded_at, per),
-        "route_analysis": _route_kpis(ships.where("origin_warehouse IS NOT NULL"), loaded_at, per),
-        "category_summary": _category_kpis(ships.where("category IS NOT NULL"), stock.where("category IS NOT NULL"), loaded_at, per),
-    }
+    return tables_from_sums(ships, stock, loaded_at, per)
 
 
 # --- jobs over a landed table folder -------------------------------------------------------------

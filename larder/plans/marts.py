@@ -22,7 +22,7 @@ from larder.functions.numbers import (
     mean_cents_half_away,
     mean_half_away,
     ratio_pct_half_away,
-    to_cents,
+    sum_cents,
 )
 from larder.sources import records
 
@@ -67,12 +67,12 @@ def scorecard_aggregates(silver_shipments: DataFrame) -> DataFrame:
     """Per-supplier counts and integer sums the scorecard is derived from (mergeable across batches)."""
     return silver_shipments.groupBy("supplier").agg(
         F.count(F.lit(1)).alias("total_shipments"),
-        F.sum("quantity_units").alias("total_units_shipped"),
+        F.try_sum("quantity_units").alias("total_units_shipped"),
         F.count_if(F.col("status") == "Delivered").alias("delivered"),
         F.count_if(F.col("status") == "Delayed").alias("delayed"),
         F.sum("transit_days").alias("_transit_sum"),
         F.count("transit_days").alias("_transit_n"),
-        F.sum(to_cents(F.col("freight_cost_usd"))).alias("_cents"),
+        sum_cents(F.col("freight_cost_usd")).alias("_cents"),
         F.count("freight_cost_usd").alias("_priced"),
     )
 

@@ -17,6 +17,7 @@ from larder.functions.numbers import (
     pct_half_even,
     ratio_pct_half_away,
     round_half_even,
+    sum_cents,
     to_cents,
 )
 from larder.functions.text import route_label
@@ -30,7 +31,7 @@ LATE_AFTER_DAYS = 35
 
 
 def _cents_total(col: str = "freight_cost_usd", name: str = "freight"):
-    return cents_to_amount(F.coalesce(F.sum(to_cents(F.col(col))), F.lit(0))).alias(name)
+    return cents_to_amount(sum_cents(F.col(col), none=0)).alias(name)
 
 
 def _ranked_top(df: DataFrame, order, n: int, columns: list[str]) -> DataFrame:
@@ -89,7 +90,7 @@ def daily_volume(shipments: DataFrame) -> DataFrame:
         F.col("ship_date").cast("date").alias("ship_day")
     ).agg(
         F.count(F.lit(1)).alias("shipments"),
-        F.sum("quantity_units").alias("units"),
+        F.try_sum("quantity_units").alias("units"),
         _cents_total(),
         F.count_if(F.col("status") == "Delivered").alias("delivered"),
     )
@@ -104,7 +105,7 @@ def rolling_supplier_freight(shipments: DataFrame, days: int = 7) -> DataFrame:
     daily = shipments.where(F.col("ship_date").isNotNull()).groupBy(
         "supplier", F.col("ship_date").cast("date").alias("ship_day")
     ).agg(
-        F.coalesce(F.sum(to_cents(F.col("freight_cost_usd"))), F.lit(0)).alias("_cents"),
+        sum_cents(F.col("freight_cost_usd"), none=0).alias("_cents"),
         F.count(F.lit(1)).alias("_rows"),
     )
     w = (
@@ -178,7 +179,7 @@ def origin_rollup(shipments: DataFrame) -> DataFrame:
     rolled = shipments.rollup("supplier", "origin_warehouse").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("shipments"),
-        F.sum("quantity_units").alias("units"),
+        F.try_sum("quantity_units").alias("units"),
         _cents_total(),
     )
     level = (
@@ -200,7 +201,7 @@ def freight_per_kg(shipments: DataFrame) -> DataFrame:
     per = kept.groupBy("origin_warehouse", "dest_warehouse").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("quantity_units") * to_cents(F.col("unit_weight_kg"))).alias("_kg100"),
-        F.sum(to_cents(F.col("freight_cost_usd"))).alias("_cents"),
+        sum_cents(F.col("freight_cost_usd")).alias("_cents"),
     )
     return per.select(
         "origin_warehouse", "dest_warehouse", "rows",

@@ -88,10 +88,10 @@ def clean_products(product_records: DataFrame, loaded_at: str, per: Sequence[str
     )
 
 
-def type_shipments(shipment_records: DataFrame) -> DataFrame:
+def type_shipments(shipment_records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed and filled shipment rows, before the self-shipment filter.
 
-    Keeps `run_stamp` and `ingest_seq` so audits can point back at the landed row.
+    Keeps `run_stamp` and `ingest_seq` so audits can point back at the landed row, and the columns `keep`.
     """
     ship = parse_local_datetime(F.col("ship_date"))
     expected = parse_local_datetime(F.col("expected_delivery"))
@@ -109,7 +109,7 @@ def type_shipments(shipment_records: DataFrame) -> DataFrame:
         fill_then_strip(F.col("category"), UNCATEGORIZED).alias("category"),
         "packaging", "extracted_at",
         floor_days_between(ship, expected).alias("transit_days"),
-        "run_stamp", "ingest_seq",
+        "run_stamp", "ingest_seq", *keep,
     )
 
 
@@ -124,8 +124,8 @@ def clean_shipments(shipment_records: DataFrame, loaded_at: str, keep_audit: boo
     return typed.withColumn("silver_loaded_at", F.lit(loaded_at)).select(*SHIPMENT_COLUMNS, *extra)
 
 
-def type_inventory(inventory_records: DataFrame) -> DataFrame:
-    """Typed and filled stock lines, before de-duplication."""
+def type_inventory(inventory_records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed and filled stock lines, before de-duplication, with the columns `keep`."""
     stock = parse_whole(F.col("stock_units"))
     point = parse_whole(F.col("reorder_point"))
     cost = parse_money(F.col("unit_cost_usd"))
@@ -141,7 +141,7 @@ def type_inventory(inventory_records: DataFrame) -> DataFrame:
         "extracted_at",
         round_half_even(stock * cost, 2).alias("total_inventory_value"),
         (stock <= point).alias("needs_reorder"),
-        "run_stamp", "ingest_seq",
+        "run_stamp", "ingest_seq", *keep,
     )
 
 
