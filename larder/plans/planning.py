@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import cents_to_amount, div_half_even, to_cents
+from larder.functions.numbers import cents_to_amount, div_half_even, mean_cents_half_even, sum_cents, to_cents
+from larder.operators.asof import asof_join
 from larder.plans.inventory import inventory_latest_position
 from larder.plans.silver import UNKNOWN, clean_inventory, clean_shipments
 from larder.sources import records
@@ -48,19 +49,29 @@ def turnover(inventory: DataFrame, shipments: DataFrame) -> DataFrame:
 def beyond_stock(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
     """Shipments of more units than their origin had at its last snapshot before they left.
 
-    A stock count holds until the next one, so each shipment falls into one span of its site and product.
     `shipments` has the landed row's `ingest_seq`.
     """
-    pair = Window.partitionBy("origin_warehouse", "product_code").orderBy("snapshot_date")
-    spans = inventory.where(F.col("snapshot_date").isNotNull() & F.col("product_code").isNotNull() & (F.col("warehouse") != UNKNOWN)).select(
+    counts = inventory.where(F.col("product_code").isNotNull() & (F.col("warehouse") != UNKNOWN)).select(
         F.col("warehouse").alias("origin_warehouse"), "product_code", "snapshot_date", "stock_units"
-    ).withColumn("_until", F.lead("snapshot_date").over(pair))
-    sent = shipments.where("ship_date IS NOT NULL").select("ingest_seq", "origin_warehouse", "product_code", "ship_date", "quantity_units")
-    counted = (F.col("snapshot_date") <= F.col("ship_date")) & (F.col("_until").isNull() | (F.col("ship_date") < F.col("_until")))
-    return sent.join(spans, ["origin_warehouse", "product_code"]).where(counted & (F.col("quantity_units") > F.col("stock_units"))).select(
-        "ingest_seq", "origin_warehouse", "product_code", "ship_date", "quantity_units", "snapshot_date", "stock_units",
-        (F.col("quantity_units") - F.col("stock_units")).alias("missing_units"),
     )
+    sent = shipments.where("ship_date IS NOT NULL AND product_code IS NOT NULL").select("ingest_seq", "origin_warehouse", "product_code", "ship_date", "quantity_units")
+    counted = asof_join(sent, counts, ["origin_warehouse", "product_code"], "ship_date", "snapshot_date")
+    return counted.where("quantity_units > stock_units").withColumn("missing_units", F.col("quantity_units") - F.col("stock_units"))
+
+
+def goods_values(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every shipment with its goods' value at the product's last known unit cost.
+
+    The cost of a day is the mean over all stock lines of the product on its last snapshot date up to the shipment,
+    in exact cents. `shipments` has the landed row's `ingest_seq`. Shipments without an earlier cost, product or date
+    have no value.
+    """
+    priced = inventory.where("product_code IS NOT NULL AND snapshot_date IS NOT NULL AND unit_cost_usd IS NOT NULL")
+    costs = priced.groupBy("product_code", F.col("snapshot_date").alias("cost_date")).agg(
+        mean_cents_half_even(sum_cents(F.col("unit_cost_usd")), F.count("unit_cost_usd")).alias("unit_cost_usd")
+    )
+    sent = shipments.select("ingest_seq", "product_code", "ship_date", "quantity_units", "freight_cost_usd")
+    return asof_join(sent, costs, ["product_code"], "ship_date", "cost_date").withColumn("goods_value_usd", F.col("quantity_units") * F.col("unit_cost_usd"))
 
 
 def stock_classes(positions: DataFrame, a: float = 0.8, b: float = 0.95) -> DataFrame:
@@ -135,3 +146,7 @@ def product_abc_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stock_transfer_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transfers(inventory_latest_position(spark, sf_dir))
+
+
+def shipment_goods_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return goods_values(_shipments(spark, sf_dir), _inventory(spark, sf_dir))

@@ -1,7 +1,7 @@
 """Streaming jobs run end to end over a landed table folder.
 
 Each call lands the needed record table into Bronze, then drains what is new there with the streaming job
-and returns the final table.
+and returns the final table. What is landed is taken in a few batches, so that memory does not have to hold all of it.
 """
 
 from __future__ import annotations
@@ -10,41 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources import bronze, records
 from larder.sources.lake import lake_root
-from larder.streaming import jobs, versioned
+from larder.streaming import jobs
 
+#: Batches in which everything that is landed is taken.
+BATCHES = 3
 
-def _landed(spark: SparkSession, sf_dir: str, table: str, lake: str) -> str:
+
+def _landed(spark: SparkSession, sf_dir: str, table: str, lake: str) -> tuple[str, int]:
+    """The landing zone, and how many of its files make a batch."""
     dataset = records.DATASET_OF_TABLE[table]
     bronze.land(spark, records.read_table(spark, sf_dir, table), f"{lake}/bronze/{dataset}")
-    return f"{lake}/bronze"
+    return f"{lake}/bronze", bronze.files_for_batches(spark, f"{lake}/bronze/{dataset}", BATCHES)
 
 
 def shipment_stream_ingest(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
     lake = lake_root(spark, lake)
-    b = _landed(spark, sf_dir, "shipment_records", lake)
-    jobs.ingest_shipments(spark, b, f"{lake}/silver_stream/shipments", f"{lake}/_streams/ingest")
+    landed, files = _landed(spark, sf_dir, "shipment_records", lake)
+    jobs.ingest_shipments(spark, landed, f"{lake}/silver_stream/shipments", f"{lake}/_streams/ingest", files)
     return jobs.read_ingested(spark, f"{lake}/silver_stream/shipments")
 
 
 def supplier_scorecard_stream(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
     lake = lake_root(spark, lake)
-    b = _landed(spark, sf_dir, "shipment_records", lake)
+    landed, files = _landed(spark, sf_dir, "shipment_records", lake)
     table = f"{lake}/gold_stream/supplier_scorecard"
-    jobs.update_scorecard(spark, b, table, f"{lake}/_streams/scorecard")
-    return versioned.read_version(spark, table, versioned.latest_batch(spark, table))
+    jobs.update_scorecard(spark, landed, table, f"{lake}/_streams/scorecard", files)
+    return jobs.current_scorecard(spark, table)
 
 
 def route_daily_stream(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
     lake = lake_root(spark, lake)
-    b = _landed(spark, sf_dir, "shipment_records", lake)
+    landed, files = _landed(spark, sf_dir, "shipment_records", lake)
     out = f"{lake}/gold_stream/lane_days"
-    jobs.update_lane_days(spark, b, out, f"{lake}/_streams/lane_days")
+    jobs.update_lane_days(spark, landed, out, f"{lake}/_streams/lane_days", files)
     return jobs.lane_days(spark, out).drop("final")
 
 
 def inventory_stream_latest(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
     lake = lake_root(spark, lake)
-    b = _landed(spark, sf_dir, "inventory_records", lake)
+    landed, files = _landed(spark, sf_dir, "inventory_records", lake)
     table = f"{lake}/gold_stream/current_stock"
-    jobs.update_stock(spark, b, table, f"{lake}/_streams/current_stock")
+    jobs.update_stock(spark, landed, table, f"{lake}/_streams/current_stock", files)
     return jobs.current_stock(spark, table)
