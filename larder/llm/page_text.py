@@ -1,7 +1,8 @@
 """The main text of web pages: a linear-chain conditional random field over the leaf blocks of the page tree.
 
 A leaf block is text without block-level markup inside. Its features are the tags and the class, id and role
-words of all elements around it, its own element, and its length, links and punctuation. Labels come from
+words of all elements around it, how much of the page these hold, its own element, and its length, links and
+punctuation. Labels come from
 example pages that are put together here from common layouts, each block known to be main text or not.
 """
 
@@ -12,6 +13,7 @@ import random
 import re
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -41,11 +43,23 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 ENDED_BY = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr"), "th": ("td th", "tr"), "option": ("option", "select")}
 
 
+#: How names begin that say which other parts an element has or lacks.
+HAVING = frozenset("has have no not with without hide show enable disable is".split())
+
+
+class Element(NamedTuple):
+    """An open element: its tag, the words of its class, id and role, and its number on the page."""
+
+    tag: str
+    names: tuple[str, ...]
+    number: int
+
+
 class Block(NamedTuple):
-    """Text of a leaf block, the (tag, name words) of the elements around it, and how much of it is links."""
+    """Text of a leaf block, the elements around it, and how much of it is links."""
 
     text: str
-    around: list[tuple[str, tuple[str, ...]]]
+    around: list[Element]
     linked: int
 
 
@@ -58,10 +72,17 @@ def _close(stack: list, tags: str, walls: str) -> None:
             return
 
 
+@lru_cache(maxsize=10_000)
+def _names(attributes: str) -> tuple[str, ...]:
+    """Words of an element's class, id and role, without names such as `has-sidebar`, which are about other elements."""
+    found = (re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) for m in ATTRIBUTE.finditer(attributes) for name in m[1].strip("\"'").split())
+    return tuple(word for words in found if words and words[0] not in HAVING for word in words)
+
+
 def blocks(page: str) -> list[Block]:
     """Leaf blocks of a page in order, white space turned into single spaces; broken markup is taken as it comes."""
     out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[Element] = []
     parts: list[str] = []
     linked, at, around = 0, 0, None
 
@@ -76,7 +97,7 @@ def blocks(page: str) -> list[Block]:
             parts.append(html.unescape(text))
             if text.strip():
                 around = list(stack) if around is None else around
-                linked += len(text) if any(t == "a" for t, _ in stack) else 0
+                linked += len(text) if any(e.tag == "a" for e in stack) else 0
         if not token:
             break
         at, tag = token.end(), (token[3] or "").lower()
@@ -93,8 +114,7 @@ def blocks(page: str) -> list[Block]:
                 _close(stack, "p", "div li td th section article aside main body table button")
             if tag in ENDED_BY:
                 _close(stack, *ENDED_BY[tag])
-            names = " ".join(m[1] for m in ATTRIBUTE.finditer(token[4])) if "=" in token[4] else ""
-            stack.append((tag, tuple(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))))
+            stack.append(Element(tag, _names(token[4]) if "=" in token[4] else (), at))
     end()
     return out
 
@@ -105,22 +125,37 @@ def _index(name: str) -> int:
 
 
 def _indices(found: list[Block]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature indices of all blocks in a row, and how many each block has."""
+    """Feature indices of all blocks of a page in a row, and how many each block has.
+
+    The same word says little on an element that holds most of the page (`has-sidebar` on a wrapper) and much on one
+    that holds a part of it, so the two count as different features. Names around every block say nothing.
+    """
+    held: Counter[int] = Counter()
+    for block in found:
+        for element in block.around:
+            held[element.number] += len(block.text)
+    total = sum(len(block.text) for block in found)
     out, sizes = array("i"), []
     for block in found:
         size = len(block.text)
-        names = [f"length {min(size.bit_length(), 9)}", f"links {4 * min(block.linked, size) // size}", f"stop {block.text[-1] in '.!?…'}"]
-        names += [f"in {block.around[-1][0]}"] if block.around else []
-        names += dict.fromkeys([f"tag {tag}" for tag, _ in block.around] + [f"name {n}" for _, own in block.around for n in own])
+        names = [f"length {min(size.bit_length(), 9)}", f"links {round(4 * min(block.linked, size) / size)}", f"stop {block.text[-1] in '.!?…'}"]
+        tags = [e.tag for e in block.around if e.tag not in INLINE]
+        names += [f"in {tags[-1]}"] if tags else []
+        told = [f"tag {tag}" for tag in tags]
+        for element in block.around:
+            if (share := held[element.number] / total) < 1:
+                told += [f"{'wide' if share > 0.75 else 'name'} {n}" for n in element.names]
+        names += dict.fromkeys(told)
         out.extend(map(_index, names))
         sizes.append(len(names))
     return np.array(out, np.int32), np.array(sizes, np.int64)
 
 
-def features(found: list[Block]) -> np.ndarray:
-    """Feature indices of blocks, a row for each, as wide as the block with most features needs."""
-    index, sizes = _indices(found)
-    out = np.zeros((len(found), sizes.max(initial=0)), np.int32)
+def features(pages: list[list[Block]]) -> np.ndarray:
+    """Feature indices of the blocks of all pages, a row for each, as wide as the block with most features needs."""
+    own = [_indices(found) for found in pages]
+    index, sizes = (np.concatenate(x) for x in zip(*own, strict=True))
+    out = np.zeros((len(sizes), sizes.max(initial=0)), np.int32)
     out[np.arange(out.shape[1]) < sizes[:, None]] = index
     return out
 
@@ -133,39 +168,72 @@ def _scores(chain: Chain, found: list[Block]) -> np.ndarray:
 
 
 #: Names that web pages give to their parts.
-MAIN_NAMES = ["article", "content", "post", "entry", "story", "main", "text", "body", "page-content", "post-body", "entry-content", "article-body"]
+MAIN_NAMES = "article content post entry story main text body page-content post-body entry-content article-body article__body story-text prose copy markdown rich-text".split()
 OTHER_NAMES = (
     "nav menu navbar navigation breadcrumb header top masthead banner footer bottom copyright legal sidebar side aside widget related recommended "
-    "ad ads advert advertisement sponsored promo cookie cookies consent notice alert popup modal overlay login signup search subscribe newsletter "
-    "comment comments reply respond discussion share social tags meta author-box pagination skip toolbar"
+    "ad ads advert advertisement sponsored promo cookie cookies consent gdpr notice alert popup modal overlay login signup search subscribe newsletter "
+    "discussion share sharing social tags meta byline author-box pagination pager skip toolbar toc teaser more popular trending links categories"
 ).split()
+COMMENT_NAMES = "comments comment comment-list comments-area comment-thread responses replies reply discussion disqus feedback reader-comments user-comments".split()
+#: Names without a meaning for the text inside.
+PLAIN_NAMES = "container wrapper wrap inner row col grid box site page layout block section group view root app region js clearfix single template default".split()
 
 
 def example_page(rng: random.Random) -> str:
     """A page in a common layout; main text begins with +, all other text with -."""
-    words = lambda low, high: " ".join("lorem" for _ in range(rng.randint(low, high)))
-    named = lambda names: f' {rng.choice(["class", "id"])}="{rng.choice(names)}"' if names else ""
+    chance = lambda share: rng.random() < share
+    words = lambda low, high: " ".join("lorem" for _ in range(int(low * (1 + high / low) ** rng.random())))
+    named = lambda *names: f' {rng.choice(["class", "class", "id"])}="{" ".join(names)}"' if names else ""
+    having = lambda: [f"{rng.choice(["sticky", "fixed", "left", "right"])}-{rng.choice([*OTHER_NAMES, *COMMENT_NAMES])}" for _ in range(rng.randint(0, 3))]
+    plain = lambda: rng.sample(PLAIN_NAMES, rng.randint(0, 2))
+    sentence = lambda sign, most: f"{sign}{words(1, most)}{rng.choice(['.', '.', '', '!'])}"
 
     def other() -> str:
         tag = rng.choice(["nav", "header", "footer", "aside", "form", "div", "div", "div", "section", "ul"])
-        plain = tag in ("nav", "header", "footer", "aside", "form") and rng.random() < 0.6
-        inner = {"ul": "".join(f"<li><a>-{words(1, 3)}</a></li>" for _ in range(3)), "form": f"<label>-{words(1, 4)}</label><button>-go</button>"}
-        text = f"-{words(1, 40)}{rng.choice(['.', ''])}"
-        body = inner.get(tag) or rng.choice([text, f"<p>{text}</p>", f"<h3>-{words(1, 4)}</h3><p>{text}</p>", inner["ul"].join(["<ul>", "</ul>"]), f"<a>-{words(1, 6)}</a>"])
-        return f"<{tag}{'' if plain else named(OTHER_NAMES)}>{body}</{tag}>"
+        bare = tag in ("nav", "header", "footer", "aside", "form") and chance(0.6)
+        links = "".join(f"<li><a>-{words(1, 6)}</a></li>" for _ in range(rng.randint(2, 5)))
+        inner = {"ul": links, "form": f"<label>-{words(1, 4)}</label><button>-go</button>"}
+        text = sentence("-", 40)
+        body = inner.get(tag) or rng.choice([text, f"<p>{text}</p>", f"<h3>-{words(1, 4)}</h3><p>{text}</p>", f"<ul>{links}</ul>", f"<a>-{words(1, 6)}</a>"])
+        body = f"<div{named(*plain())}>{body}</div>" if chance(0.3) else body
+        return f"<{tag}{'' if bare else named(rng.choice(OTHER_NAMES), *plain())}>{body}</{tag}>"
+
+    def comment() -> str:
+        who = rng.choice([f"<footer><b>-{words(1, 2)}</b></footer>", f"<div class=comment-author>-{words(1, 3)}</div>", f"<h4>-{words(1, 3)}</h4>", ""])
+        said = "".join(f"<p>{sentence('-', 60)}</p>" for _ in range(rng.randint(1, 3)))
+        said = f"<div class={rng.choice(['comment-content', 'comment-body', 'content', 'text', 'body'])}>{said}</div>" if chance(0.6) else said
+        tag = rng.choice(["article", "article", "div", "section"])
+        return f"<{tag}{named(rng.choice(['comment-body', 'comment', 'reply', 'comment-item'])) if chance(0.7) else ''}>{who}{said}</{tag}>"
+
+    def comments() -> str:
+        all_ = [comment() for _ in range(rng.randint(1, 5))]
+        listed = "<ol>" + "".join(f"<li>{c}</li>" for c in all_) + "</ol>" if chance(0.5) else "".join(all_)
+        tag = rng.choice(["div", "div", "section", "aside"])
+        return f"<{tag}{named(rng.choice(COMMENT_NAMES), *plain())}>{rng.choice(['', f'<h2>-{words(1, 4)}</h2>'])}{listed}{rng.choice(['', other()])}</{tag}>"
 
     def main() -> str:
         kind = rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td", "figcaption", "div"])
         text = f"+{words(1, 4 if kind == 'h2' else 80)}{rng.choice(['.', '.', ''])}"
         return {"li": f"<ul><li>{text}</li><li>{text}</li></ul>", "td": f"<table><tr><td>{text}</td></tr></table>"}.get(kind, f"<{kind}>{text}</{kind}>")
 
-    inside = [f"<h1>+{words(1, 8)}</h1>"] * rng.randint(0, 1) + [*(main() for _ in range(rng.randint(1, 8)))]
+    text = "".join(main() for _ in range(rng.randint(1, 8)))
+    text = f"<div{named(rng.choice(MAIN_NAMES), *plain())}>{text}</div>" if chance(0.4) else text
+    inside = [f"<h1>+{words(1, 8)}</h1>"] * rng.randint(0, 1) + [text]
     for _ in range(rng.choice([0, 0, 1, 2])):
         inside.insert(rng.randint(1, len(inside)), other())
+    inside += [comments()] if chance(0.2) else []
     tag = rng.choice(["article", "article", "main", "div", "section"])
-    body = f"<{tag}{named(MAIN_NAMES) if tag in ('div', 'section') or rng.random() < 0.3 else ''}>{''.join(inside)}</{tag}>"
-    around = [other() for _ in range(rng.randint(1, 4))] + [body] + [other() for _ in range(rng.randint(1, 4))]
-    return f"<html><body>{''.join(around)}</body></html>"
+    body = f"<{tag}{named(rng.choice(MAIN_NAMES), *plain()) if tag in ('div', 'section') or chance(0.3) else ''}>{''.join(inside)}</{tag}>"
+    body += comments() if chance(0.3) else ""
+    beside = lambda: "".join(other() for _ in range(rng.randint(0, 2)))
+    if chance(0.05):
+        body = f"<table><tr><td{named(rng.choice(OTHER_NAMES))}>{other()}</td><td>{body}</td></tr></table>"
+    elif chance(0.9):
+        body = beside() + body + beside()
+    for _ in range(rng.randint(0, 4)):
+        body = f"<{rng.choice(['div', 'div', 'main'])}{named(*plain())}>{body}</div>"
+    body = body if chance(0.1) else other() + beside() + body + other() + beside()
+    return f"<html><body{named(*plain(), *having()) if chance(0.5) else ''}>{body}</body></html>"
 
 
 def train(examples: int = EXAMPLES, seed: int = 1) -> Chain:
@@ -173,7 +241,7 @@ def train(examples: int = EXAMPLES, seed: int = 1) -> Chain:
     rng = random.Random(seed)
     pages = [blocks(example_page(rng)) for _ in range(examples)]
     tags = np.array([b.text[0] == "+" for page in pages for b in page], np.int64)
-    return fit(features([b for page in pages for b in page]), tags, np.cumsum([0, *map(len, pages)]), TABLE, 2, rounds=150, decay=1e-3)
+    return fit(features(pages), tags, np.cumsum([0, *map(len, pages)]), TABLE, 2, rounds=120, decay=3e-4)
 
 
 def page_texts(pages: DataFrame, chain: Chain) -> DataFrame:
