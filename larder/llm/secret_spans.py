@@ -1,29 +1,34 @@
 """Secrets in text: fixed patterns, and a linear-chain conditional random field that adds what they miss.
 
 Every word of a line is tagged as the beginning of a secret, its inside, or outside. Features are the word's
-shape (how many digits, capitals, small letters and signs), the shapes and words next to it, and how much of
-the whole text looks like that. Nobody has labelled secrets by hand, so the field learns from lines in which
-the patterns match, and from lines in which they do not.
+shape (how many digits, capitals, small letters and signs, and how often these change), its first letters, the
+shapes and words next to it, and how much of the whole text looks like that. Nobody has labelled secrets by hand, so
+the field learns from lines of the corpus into which made-up credentials of many formats are put, next to versions,
+dates, addresses and other things that only look like them.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.chains import Chain, decode, fit
+from larder.llm.chains import Chain, decode_scores, fit
 from larder.llm.shared import table
 from larder.llm.words import Words, buffers, words_of
 
-#: Documents with matches, and without, that the field is fitted on, at most.
-SAMPLE = 300
-#: Words of a line that are learned from together; longer lines are cut for training, never for decoding.
-PIECE = 50
+#: Texts of the corpus that the field is fitted on, at most, and examples that are made from them.
+SAMPLE, EXAMPLES = 2000, 6000
+#: Words of an example; longer lines are cut for training, never for decoding.
+PIECE = 30
+#: How much likelier than any secret a word must be to be left alone, as a logarithm; examples have far more secrets than texts.
+CAUTION = 1.0
 #: Length of the feature table.
 TABLE = 2**16
 #: Tags of words.
@@ -33,6 +38,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+SMALL, ALNUM = string.ascii_lowercase, string.ascii_letters + string.digits
+#: Kinds of bytes: digits, capitals, small letters, signs; 0 for all others.
+KIND = np.array([1 if chr(b).isdigit() else 2 if chr(b).isupper() else 3 if chr(b).islower() else 4 if 32 < b < 127 else 0 for b in range(128)] + [0] * 128, np.int8)
+#: Signs that stand around a secret and are no part of it.
+AROUND = "\"'`()[]<>,;"
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "learned")
 
@@ -56,15 +66,20 @@ def _ends(words: Words) -> np.ndarray:
     return words.begin + solid[np.append(words.begin[1:], len(words.data))] - solid[words.begin]
 
 
-def features(words: Words) -> np.ndarray:
-    """Feature indices of every word; words of other lines do not count as neighbours."""
+def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Feature indices of every word, and which words can be secrets at all; other lines' words are no neighbours.
+
+    A secret found by the field has six or more bytes, and a digit or several changes between kinds of characters.
+    """
     data, n = words.data, len(words.code)
-    stop = np.append(words.begin[1:], len(data))
+    stop, size = _ends(words), len(data)
+    kind = KIND[data]
     counts = []
-    for kind in ((data >= 48) & (data < 58), (data >= 65) & (data < 91), (data >= 97) & (data < 123), (data > 32) & (data < 48) | (data >= 58) & (data < 65) | (data >= 91) & (data < 97) | (data >= 123) & (data < 128)):
-        total = np.concatenate([[0], np.cumsum(kind, dtype=np.int32)])
-        counts.append(_bucket(total[stop] - total[words.begin]))
-    digits, upper, lower, signs = counts
+    for mask in (*(kind == k for k in (1, 2, 3, 4)), np.append(kind[1:] != kind[:-1], False) if size else kind > 9):
+        total = np.concatenate([[0], np.cumsum(mask, dtype=np.int32)])
+        counts.append(total[stop] - total[words.begin])
+    able = (stop - words.begin >= 6) & ((counts[0] > 0) | (counts[4] > 4))
+    digits, upper, lower, signs, changes = map(_bucket, counts)
     shape = 1 + ((digits * 8 + upper) * 8 + lower) * 4 + np.minimum(signs, 3)
     line = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     text = words.text[line] - words.row
@@ -78,37 +93,86 @@ def features(words: Words) -> np.ndarray:
             out[:-by], same[:-by] = values[by:], line[by:] == line[:-by]
         return np.where(same, out, 0)
 
+    head = sum((np.where(words.begin + i < stop, data[np.minimum(words.begin + i, size - 1)] | 32, 0).astype(np.int64) << 8 * i for i in range(4)), np.zeros(n, np.int64)) if size else np.zeros(n, np.int64)
+    held = sum((1 << i) * (np.diff(np.concatenate([[0], np.cumsum(data == ord(c), dtype=np.int32)])[np.stack([words.begin, stop])], axis=0)[0] > 0) for i, c in enumerate("=:@/.-"))
     word = 1 + (words.code >> np.uint64(20)).astype(np.int64) % (TABLE - 1)
     file = np.minimum((with_digits * 20).astype(np.int64), 7)[text]
-    columns = [shape, beside(shape, -1), beside(shape, 1), beside(word, -1), beside(word, -2), 1 + (np.minimum(digits, 4) * 8 + upper) * 8 + file]
-    return np.stack([np.where(c > 0, 1 + (c * 40_503 + i * 9_176_501) % (TABLE - 1), 0) for i, c in enumerate(columns)], 1)
-
-
-def train(texts: pa.Array) -> Chain | None:
-    """Learn from pieces of lines of `texts` that hold matches and from others; None without any match."""
-    known = [pattern_spans(t.as_py()) for t in texts]
-    parts, tags, sizes = [], [], []
-    _, starts = buffers(texts)
-    for words in words_of(texts, lower=True, lines=True):
-        own, end, told = features(words), _ends(words), np.zeros(len(words.code), np.int64)
-        for row in np.unique(words.text).tolist():
-            text, base = texts[row].as_py(), starts[row] - starts[words.row]
-            for start, _, stop in known[row]:
-                a, b = base + len(text[:start].encode()), base + len(text[:stop].encode())
-                inside = np.flatnonzero((end > a) & (words.begin < b))
-                told[inside], told[inside[:1]] = INSIDE, BEGIN
-        place = np.arange(len(told)) - np.repeat(words.first[:-1], np.diff(words.first))
-        first = np.append(np.flatnonzero(place % PIECE == 0), len(told))
-        total = np.concatenate([[0], np.cumsum(told)])
-        marked = total[first[1:]] > total[first[:-1]]
-        others = np.flatnonzero(~marked)
-        for i in np.concatenate([np.flatnonzero(marked), others[:: max(1, len(others) // (2 * marked.sum() + 20))]]):
-            parts.append(own[first[i] : first[i + 1]])
-            tags.append(told[first[i] : first[i + 1]])
-            sizes.append(len(tags[-1]))
-    if not any(map(len, known)):
-        return None
-    return fit(np.concatenate(parts), np.concatenate(tags), np.cumsum([0, *sizes]), TABLE, 3, rounds=40)
+    columns = [
+        shape, beside(shape, -1), beside(shape, 1), beside(word, -1), beside(word, -2), 1 + head, 1 + held * 8 + changes,
+        1 + changes * 8 + digits, 1 + (changes * 8 + upper) * 8 + lower, 1 + _bucket(stop - words.begin) * 8 + changes, 1 + np.minimum(digits, 4) * 8 + file,
+    ]
+    return np.stack([np.where(c > 0, 1 + (c * 40_503 + i * 9_176_501) % (TABLE - 1), 0) for i, c in enumerate(columns)], 1), able
+
+
+def _letters(rng: random.Random, alphabet: str, low: int, high: int) -> str:
+    return "".join(rng.choice(alphabet) for _ in range(rng.randint(low, high)))
+
+
+def credential(rng: random.Random) -> list[tuple[str, bool]]:
+    """Words of a made-up credential as files and chats show them, each with whether it is secret."""
+    name = _letters(rng, SMALL, 2, 8)
+    secret = rng.choice([
+        lambda: _letters(rng, ALNUM, 16, 44),
+        lambda: _letters(rng, ALNUM + "+/", 24, 60) + rng.choice(["", "=", "=="]),
+        lambda: _letters(rng, SMALL, 2, 5) + rng.choice("_-") + _letters(rng, ALNUM, 16, 40),
+        lambda: _letters(rng, SMALL, 2, 5) + rng.choice("_-") + "-".join(_letters(rng, ALNUM, 8, 24) for _ in range(3)),
+        lambda: ".".join(_letters(rng, ALNUM + "_-", 16, 50) for _ in range(3)),
+        *[lambda: _letters(rng, ALNUM + rng.choice(["", "!$", "#%&*?@^"]), 8, 20) + rng.choice("0123456789")] * 2,
+        lambda: _letters(rng, "0123456789abcdef", 16, 23),
+    ])()
+    key = rng.choice(["pass", "passphrase", "login", "credentials", "auth", "key", "private_key", "access", "pin", "psk", name, name])
+    return rng.choice([
+        lambda: [(key, False), (rng.choice(["is", "=", ":", "was", "->"]), False), (secret, True)],
+        lambda: [(f"{key}:", False), (secret, True)],
+        lambda: [(f"{key.upper()}={secret}", True)],
+        lambda: [(f'"{key}":', False), (f'"{secret}",', True)],
+        lambda: [("Authorization:", False), (rng.choice(["Basic", "Token", "Digest"]), False), (secret, True)],
+        lambda: [(f"{rng.choice(['mysql', 'ftp', 'redis', 'https', name])}://{name}:{secret}@{_letters(rng, SMALL, 3, 9)}.example/{name}", True)],
+        lambda: [(f"--{key}", False), (secret, True)],
+        lambda: [(secret, True)],
+    ])()
+
+
+def lookalike(rng: random.Random) -> str:
+    """A made-up word with digits or signs that is no secret."""
+    some, number = lambda: _letters(rng, SMALL, 2, 9), lambda high: str(rng.randint(0, high))
+    return rng.choice([
+        lambda: f"{rng.choice(['v', ''])}{number(20)}.{number(30)}.{number(99)}{rng.choice(['', '-rc1', '-beta.2'])}",
+        lambda: f"20{rng.randint(10, 30)}-0{rng.randint(1, 9)}-1{number(9)}{rng.choice(['', 'T12:30:15Z', 'T08:00:00.000'])}",
+        lambda: f"{rng.choice(['https://', 'http://', 'www.'])}{some()}.example.{some()}/{some()}/{some()}-{some()}{rng.choice(['', '?id=' + number(99999), '.html'])}",
+        lambda: f"{some()}.{some()}{number(99)}@{some()}.example",
+        lambda: f"+{number(99)}-{number(999)}-{number(9999999)}",
+        lambda: f"{some().upper()}-{number(2030)}-{number(999999)}",
+        lambda: f"{some()}_{number(99999999)}_{number(999)}.{rng.choice(['jpg', 'png', 'csv', 'txt'])}",
+        lambda: f"/{some()}/{some()}/{some()}{number(64)}_{some()}",
+        lambda: "".join(some().title() for _ in range(rng.randint(2, 4))) + rng.choice(["", "()", number(9)]),
+        lambda: "_".join(some() for _ in range(rng.randint(2, 5))).upper(),
+        lambda: _letters(rng, "0123456789abcdef", 7, 12),
+        lambda: "-".join(_letters(rng, "0123456789abcdef", n, n) for n in (8, 4, 4, 4, 12)),
+        lambda: f"978-{number(9)}-{number(99)}-{number(999999)}-{number(9)}",
+        lambda: f"{number(9999)}x{number(9999)}",
+        lambda: f"{rng.choice('$€£')}{number(999)},{rng.randint(100, 999)}.{rng.randint(10, 99)}",
+        lambda: ":".join(_letters(rng, "0123456789ABCDEF", 2, 2) for _ in range(6)),
+        lambda: number(10**12),
+    ])() + rng.choice(["", "", "", ".", ",", ")", "!!!", "###", "%"])
+
+
+def train(texts: Sequence[str], examples: int = EXAMPLES, seed: int = 1) -> Chain:
+    """Learn from pieces of `texts`, into a third of which a credential is put, and lookalikes into another third."""
+    rng, lines, told = random.Random(seed), [], []
+    pieces = [line.split() for text in texts for line in text.split("\n")]
+    pieces = [words for words in pieces if words] or [["the"]]
+    for i in range(examples):
+        words = rng.choice(pieces)
+        start = rng.randrange(max(1, len(words) - PIECE + 1))
+        marked = [(w, False) for w in words[start : start + PIECE] if not pattern_spans(w)]
+        at = rng.randint(0, len(marked))
+        marked[at:at] = [credential(rng), [(lookalike(rng), False) for _ in range(rng.randint(1, 4))], []][i % 3]
+        lines.append(" ".join(w for w, _ in marked))
+        told += [BEGIN if secret else OUTSIDE for _, secret in marked]
+    found = list(words_of(pa.array(lines), lower=True, lines=True))
+    own, first = np.concatenate([features(words)[0] for words in found]), np.cumsum([0, *np.concatenate([np.diff(words.first) for words in found])])
+    return fit(own, np.array(told), first, TABLE, 3, rounds=60)
 
 
 def _learned(chain: Chain, texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
@@ -116,22 +180,31 @@ def _learned(chain: Chain, texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
     out: dict[int, list[tuple[int, int]]] = {}
     _, starts = buffers(texts)
     for words in words_of(texts, lower=True, lines=True):
-        tags = decode(chain, features(words), words.first)
-        if not tags.any():
+        own, able = features(words)
+        size = np.diff(words.first)
+        total = np.concatenate([[0], np.cumsum(able)])
+        lines = np.flatnonzero(total[words.first[1:]] > total[words.first[:-1]])  # in all others every word is outside
+        if not len(lines):
+            continue
+        first = np.concatenate([[0], np.cumsum(size[lines])])
+        at = np.arange(first[-1]) + np.repeat(words.first[lines] - first[:-1], size[lines])
+        score = sum(chain.emit[column] for column in own[at].T)
+        score[:, OUTSIDE] += np.where(able[at], CAUTION, 1e3)
+        tags = np.zeros(len(words.code), np.int8)
+        tags[at] = decode_scores(chain, score, first)
+        end, hit = _ends(words), np.flatnonzero(tags)
+        if not len(hit):
             continue
-        end = _ends(words)
-        hit = np.flatnonzero(tags)
         line = np.searchsorted(words.first, hit, side="right") - 1
         new = np.append(True, (hit[1:] != hit[:-1] + 1) | (tags[hit[1:]] == BEGIN) | (line[1:] != line[:-1]))
         begins, ends = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1]
-        rows = words.text[line[new]]
-        for a, b, row in zip(begins, ends, rows, strict=True):
+        for a, b, row in zip(begins, ends, words.text[line[new]], strict=True):
             base = starts[row] - starts[words.row]
             out.setdefault(int(row), []).append((int(words.begin[a] - base), int(end[b] - base)))
     return out
 
 
-def secret_spans(docs: DataFrame, chain: Chain | None) -> DataFrame:
+def secret_spans(docs: DataFrame, chain: Chain) -> DataFrame:
     """All secrets in the texts of `docs`: doc_id, spans (array of kind, start, end).
 
     Reads doc_id and text; other columns do not matter. Places count characters, and ends lie behind the last
@@ -142,14 +215,16 @@ def secret_spans(docs: DataFrame, chain: Chain | None) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").fill_null("")
-            added = _learned(chain, texts) if chain else {}
+            added = _learned(chain, texts)
             spans = []
             for row, text in enumerate(texts.to_pylist()):
                 found = pattern_spans(text)
                 data, known = text.encode() if row in added else b"", tuple(found)
                 for a, b in added.get(row, ()):
                     start = len(data[:a].decode())
-                    stop = start + len(data[a:b].decode())
+                    word = data[a:b].decode()
+                    stop = start + len(word.rstrip(AROUND))
+                    start += len(word) - len(word.lstrip(AROUND))
                     if all(stop <= s or start >= e for s, _, e in known):
                         found.append((start, 3, stop))
                 spans.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(found)])
@@ -158,12 +233,13 @@ def secret_spans(docs: DataFrame, chain: Chain | None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
 
-def fitted(docs: DataFrame) -> Chain | None:
-    """A field for `docs`, fitted on SAMPLE documents with pattern matches and SAMPLE of all documents."""
-    likely = F.col("text").rlike("(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    chosen = [some.orderBy(F.xxhash64("text")).limit(SAMPLE) for some in (docs.where(likely), docs.where("text IS NOT NULL"))]
-    found = chosen[0].select("text").union(chosen[1].select("text")).toArrow().column("text").combine_chunks()
-    return train(found.cast(pa.string()))
+def fitted(docs: DataFrame) -> Chain:
+    """A field for `docs`, fitted on lines of SAMPLE texts at most, chosen by their hash."""
+    lines = docs.where("text IS NOT NULL").select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("hash"), "line")
+    every = max(1, lines.count() // SAMPLE)
+    words = F.slice(F.split("line", " "), 1, 2 * PIECE)
+    chosen = lines.where(F.pmod("hash", F.lit(every)) == 0).select("hash", F.array_join(words, " ").alias("line")).orderBy("hash", "line").limit(SAMPLE)
+    return train([r.line for r in chosen.collect()])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,16 +34,33 @@ def test_documents_table(spark, sf001, odd_dir):
         assert sum("learned" in r.spans for r in out) < 0.05 * len(out)
 
 
-def test_field_adds_what_patterns_miss(spark):
+#: Made-up credentials in formats that no training example has; `{}` marks the secret.
+FORMATS = {
+    "bearer": ("curl -H 'Authorization: Bearer {}' here", 44), "hosting": ("use ghp_{} for it", 36), "database": ("DATABASE_URL=postgresql://admin:{}@db.internal:5432/app", 14),
+    "cloud": ("the cloud key {} works", 40), "password": ("my pwd is {}9 ok", 14), "chat": ("xoxb-12345678901-10987654321-{}", 24), "maps": ("maps AIza{} loads", 35), "payment": ("sk_live_{} charge", 24),
+}
+
+
+def test_held_out_formats_and_clean_documents(spark, sf001):
     rng = random.Random(6)
-    plain = lambda n: " ".join(rng.choice(["the", "door", "über", "is", "Open", "now."]) for _ in range(n))
-    code = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
-    texts = [f"{plain(9)}\nÜ {plain(3)} password={code(16)} {plain(4)}" if i % 2 else plain(30) for i in range(200)]
-    texts += [f"é {plain(5)} passwort={code(16)} {plain(5)}", None, "", "secret: token: abcdefgh", "x " * 30_000 + f"token={code(9)}"]
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    chain = secret_spans.fitted(docs)
+    lines = [line for r in docs.limit(200).collect() for line in (r.text or "").split("\n") if line]
+    code = lambda n: "".join(rng.choice(secret_spans.ALNUM) for _ in range(n))
+    made = [(name, f"É {rng.choice(lines)[:80]}\n{form.format(code(n))}\nmore") for name, (form, n) in FORMATS.items() for _ in range(40)]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(made)], "doc_id long, text string")
+    found = {r.doc_id: [made[r.doc_id][1][s.start : s.end] for s in r.spans if s.kind == "learned"] for r in secret_spans.secret_spans(rows, chain).collect()}
+    hit = [bool(found[i]) for i in range(len(made))]
+    assert sum(hit) >= 0.8 * len(made)
+    assert all(len(word) > 9 and word.isascii() and word[0] not in "'\"" for words in found.values() for word in words)
+    learned = secret_spans.secret_spans(docs, chain).where("exists(spans, s -> s.kind = 'learned')").count()
+    assert learned <= max(1, docs.count() // 1000)
+
+
+def test_odd_texts_and_clashing_columns(spark):
+    texts = [None, "", "secret: token: abcdefgh", "x " * 30_000 + "token=abcdef123", "\n\n \t", "a" * 100_000]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
-    out = {r.doc_id: r.spans for r in secret_spans.secret_spans(docs, secret_spans.fitted(docs)).collect()}
-    assert [texts[200][s.start : s.end] for s in out[200]] == [re.search(r"passwort=\S+", texts[200])[0]]
-    assert out[200][0].kind == "learned"
-    assert all(len(out[i]) == i % 2 for i in range(200))
-    assert out[201] == out[202] == out[203] == [] and len(out[204]) == 1
+    chain = secret_spans.fitted(docs)
+    out = {r.doc_id: r.spans for r in secret_spans.secret_spans(docs, chain).collect()}
+    assert out[0] == out[1] == out[4] == [] and [s.kind for s in out[3]] == ["assign"]
     assert secret_spans.secret_spans(docs.where("false"), secret_spans.fitted(docs.where("false"))).count() == 0
