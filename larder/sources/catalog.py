@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.types import BooleanType, TimestampNTZType, TimestampType
 
 
@@ -46,3 +47,9 @@ def replace_table(df: DataFrame, schema: str, table: str, path: str) -> int:
 
 def replace_view(spark: SparkSession, schema: str, view: str, select_sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {select_sql}")
+
+
+def offer_files(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
+    """Offer the Parquet files of a folder, also those to come, under a table name; a former table leaves its files."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)

@@ -30,14 +30,15 @@ from larder.sources.lake import new_run_id, now_iso
 LATE_AFTER_DAYS = 35
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
+    """Take everything that has landed by now, then stop; the next run goes on from there."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def _stream_id(batch: DataFrame) -> str:
+def stream_id(batch: DataFrame) -> str:
     """Id of the stream that a batch belongs to; it lasts as long as the progress folder."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
@@ -47,7 +48,7 @@ def ingest_shipments(spark: SparkSession, bronze_dir: str, silver_dir: str, chec
     """Append cleaned shipments of every newly landed file to the Silver shipments folder."""
     stream = bronze.stream_dataset(spark, f"{bronze_dir}/shipments", "shipment_records", max_files_per_trigger)
     cleaned = clean_shipments(stream, now_iso())
-    _run(cleaned.writeStream.format("parquet").option("path", silver_dir), checkpoint)
+    run_stream(cleaned.writeStream.format("parquet").option("path", silver_dir), checkpoint)
 
 
 def read_ingested(spark: SparkSession, silver_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def update_scorecard(spark: SparkSession, bronze_dir: str, table_dir: str, check
         rows = snapshots.write_table(scorecard_from_aggregates(batch), table_dir, run_id, "scorecard")
         snapshots.mark_complete(spark, table_dir, run_id, {"scorecard": rows})
 
-    _run(aggregates.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_stream(aggregates.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def current_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -104,9 +105,9 @@ def update_lane_days(spark: SparkSession, bronze_dir: str, out_dir: str, checkpo
     cleaned = clean_shipments(stream, now_iso(), keep_audit=True).where(F.col("ship_date").isNotNull())
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        own = f"{out_dir}/{_stream_id(batch)}"
+        own = f"{out_dir}/{stream_id(batch)}"
         if batch_id == 0:
-            snapshots.mark_complete(spark, f"{out_dir}/_streams", new_run_id(), {_stream_id(batch): 0})
+            snapshots.mark_complete(spark, f"{out_dir}/_streams", new_run_id(), {stream_id(batch): 0})
         before = spark.read.parquet(f"{own}/sums").where(F.col("batch") < batch_id) if batch_id else None
         closed = _closed_before(before) if batch_id else _NO_DAY
         flagged = batch.withColumn("_late", _late_flag()).persist()
@@ -129,7 +130,7 @@ def update_lane_days(spark: SparkSession, bronze_dir: str, out_dir: str, checkpo
         closing = upto.where(F.col("open") & (F.col("ship_day") >= closed) & (F.col("ship_day") < _closed_before(upto)))
         _added_up(closing).write.mode("overwrite").parquet(f"{own}/final/batch={batch_id}")
 
-    _run(cleaned.writeStream.foreachBatch(add), checkpoint)
+    run_stream(cleaned.writeStream.foreachBatch(add), checkpoint)
 
 
 def _newest_stream(spark: SparkSession, out_dir: str) -> str:
@@ -174,9 +175,9 @@ def update_stock(spark: SparkSession, bronze_dir: str, table_dir: str, checkpoin
     candidates = typed.select(*STOCK_STATE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge(table_dir, f"{_stream_id(batch)} {batch_id}", batch, ["warehouse", "product_code"], _best_stock)
+        keyed.merge(table_dir, f"{stream_id(batch)} {batch_id}", batch, ["warehouse", "product_code"], _best_stock)
 
-    _run(candidates.writeStream.foreachBatch(merge), checkpoint)
+    run_stream(candidates.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_stock(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources import bronze, records
+from larder.sources import bronze, pages, records
 from larder.sources.lake import lake_root
-from larder.streaming import jobs
+from larder.streaming import catalog, jobs
 
 #: Batches in which everything that is landed is taken.
 BATCHES = 3
@@ -52,3 +52,11 @@ def inventory_stream_latest(spark: SparkSession, sf_dir: str, lake: str | None =
     table = f"{lake}/gold_stream/current_stock"
     jobs.update_stock(spark, landed, table, f"{lake}/_streams/current_stock", files)
     return jobs.current_stock(spark, table)
+
+
+def catalog_page_stream(spark: SparkSession, sf_dir: str, lake: str | None = None) -> DataFrame:
+    """Land the API pages and take them into the current catalog."""
+    lake = lake_root(spark, lake)
+    pages.land_pages(spark, records.product_pages(spark, sf_dir).repartition(BATCHES, "page_id"), lake)
+    catalog.update_catalog(spark, f"{lake}/gold_stream/catalog", f"{lake}/_streams/catalog", max_files_per_trigger=1)
+    return catalog.current_catalog(spark, f"{lake}/gold_stream/catalog")
