@@ -8,18 +8,33 @@ from pyspark.sql import functions as F
 from larder.llm.shared import settled
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+#: A node with more than this share of all neighbours is a hub; there are at most twice its inverse of them.
+HUB = 1 / 1000
+
+
+def _with_least(edges: DataFrame, neighbours: DataFrame, total: int) -> DataFrame:
+    """`edges` with `m`, the smallest of node `a`'s `neighbours` (a, b) and itself.
+
+    The few nodes that hold a large part of all edges are looked up in a small broadcast table, so that their edges
+    stay spread over all tasks.
+    """
+    least = neighbours.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+    hubs = F.broadcast(least.where(F.col("n") > max(1000, total * HUB)).select(F.col("a").alias("hub"), F.col("m").alias("hub_m")))
+    told = edges.join(hubs, F.col("a") == F.col("hub"), "left")
+    rest = told.where("hub IS NULL").select("a", "b").join(least.select("a", "m"), "a")
+    return rest.select("a", "b", "m").union(told.where("hub IS NOT NULL").select("a", "b", "hub_m"))
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return _with_least(both.where("b > a"), both, total).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    moved = _with_least(edges, edges, total).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(edges.groupBy("a").agg(F.min("b").alias("b"))).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -36,4 +51,4 @@ def components(edges: DataFrame) -> DataFrame:
         if mark == seen or not mark[0]:
             return state.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen = mark
-        state = settled(_small_star(_large_star(state)))
+        state = settled(_small_star(_large_star(state, mark[0]), mark[0]))

@@ -24,14 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import components
+from larder.llm.meetings import links_by_bits
 from larder.llm.shared import settled, table
 
 #: Bits of a fingerprint, and of a group of bits whose values are counted.
 BITS, GROUP = 64, 16
-#: Fingerprints under one key that are compared in one task.
-BLOCK = 500_000
-#: Groups up to this size are compared pair by pair, many groups at once.
-SMALL = 32
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -168,65 +165,6 @@ def _keys(batches: Iterator[pa.RecordBatch], plan: Plan) -> Iterator[pa.RecordBa
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(asks), pa.array(docs[at]), pa.array(prints[at].view(np.int64))], ["key", "asks", "doc_id", "print"])
 
 
-def _spanning(prints: np.ndarray, asks: np.ndarray, differ: int) -> list[tuple[int, int]]:
-    """Links that join the fingerprints of one key as all links would that one of them asks for.
-
-    Those that ask are compared with all others, one at a time, until all that are left to ask lie in one group.
-    """
-    group, open_, links = np.arange(len(prints)), asks.copy(), []
-    largest = 0
-    while True:
-        todo = np.flatnonzero(open_ & (group != largest))
-        if not len(todo):
-            return links
-        pivot = todo[0]
-        open_[pivot] = False
-        near = np.bitwise_count(prints ^ prints[pivot]) <= differ
-        joined, one = np.unique(group[near], return_index=True)
-        if len(joined) > 1:
-            links += [(int(pivot), int(x)) for x in np.flatnonzero(near)[one] if group[x] != group[pivot]]
-            group[np.isin(group, joined)] = group[pivot]
-            largest = np.bincount(group).argmax()
-
-
-def _links(batches: Iterator[pa.RecordBatch], differ: int) -> Iterator[pa.RecordBatch]:
-    """Links between the fingerprints of each key; the rows come sorted by key and block."""
-    names, rest = ("key", "low", "high", "asks", "doc_id", "print"), None
-
-    def compare(c: dict[str, np.ndarray]) -> pa.RecordBatch:
-        prints, new = c["print"].view(np.uint64), np.ones(len(c["key"]), bool)
-        new[1:] = (c["key"][1:] != c["key"][:-1]) | (c["low"][1:] != c["low"][:-1]) | (c["high"][1:] != c["high"][:-1])
-        first = np.append(np.flatnonzero(new), len(new))
-        number, size = np.cumsum(new) - 1, np.diff(first)
-        a, b = [], []
-        small = np.flatnonzero(size[number] <= SMALL)
-        for step in range(1, SMALL):
-            small = small[small + step < first[number[small] + 1]]
-            near = small[np.bitwise_count(prints[small] ^ prints[small + step]) <= differ]
-            a.append(c["doc_id"][near])
-            b.append(c["doc_id"][near + step])
-        for g in np.flatnonzero(size > SMALL):
-            own = slice(first[g], first[g + 1])
-            found = np.array(_spanning(prints[own], c["asks"][own], differ), np.int64).reshape(-1, 2) + first[g]
-            a.append(c["doc_id"][found[:, 0]])
-            b.append(c["doc_id"][found[:, 1]])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in names}
-        if rest:
-            rows = {c: np.concatenate([rest[c], rows[c]]) for c in names}
-        last = np.all([rows[c] == rows[c][-1] for c in names[:3]], axis=0)
-        cut = int(np.flatnonzero(~last)[-1]) + 1 if not last.all() else 0
-        rest = {c: v[cut:] for c, v in rows.items()}
-        if cut:
-            yield compare({c: v[:cut] for c, v in rows.items()})
-    if rest:
-        yield compare(rest)
-
-
 def _plan(prints: DataFrame, differ: int, parts: int | None) -> Plan:
     """Counts over all fingerprints; what reaches the driver depends on the number of bits alone."""
     n, both = prints.count(), np.zeros((BITS, BITS))
@@ -263,18 +201,9 @@ def near_fingerprints(docs: DataFrame, shingle: int = 3, differ: int = 3, parts:
     rows = settled(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(prints_of, "doc_id long, print long"))
     same = settled(rows.where("doc_id IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("doc_id")))
     held = docs.sparkSession.sparkContext.broadcast(_plan(same, differ, parts))
-    keys = settled(same.mapInArrow(lambda batches: _keys(batches, held.value), "key long, asks boolean, doc_id long, print long"))
-
-    # at most one key in BLOCK rows is crowded, so this table is small however large the input is
-    crowded = keys.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    dealt = keys.join(F.broadcast(crowded), "key", "left").select(
-        "*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.coalesce(F.col("blocks"), F.lit(1)) - 1)).alias("other")
-    )
-    pairs = dealt.select("key", F.coalesce(F.least("own", "other"), F.lit(0)).alias("low"), F.when(F.col("own").isNull(), 0).otherwise(F.greatest("own", "other")).alias("high"), "asks", "doc_id", "print")
-    met = pairs.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    roots = components(met.mapInArrow(lambda batches: _links(batches, differ), "a long, b long"))
+    keys = same.mapInArrow(lambda batches: _keys(batches, held.value), "key long, asks boolean, doc_id long, print long")
 
+    roots = components(links_by_bits(keys, ["print"], differ))
     groups = same.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("print", F.coalesce("root", "doc_id").alias("root"))
     return rows.join(groups, "print", "left").select("doc_id", "print", F.when(F.col("doc_id").isNotNull(), F.col("root")).alias("component_id"))
 

@@ -3,7 +3,8 @@
 A document is the set of its runs of `shingle` words. Ordinary banding computes fresh minima for every
 table. Here a few collections of ROWS minima each are computed once, and every pair of collections is a
 table, so the number of minima grows with the square root of the number of tables. Documents that share a
-table key come into one cluster, and clusters are compared exactly:
+table key are compared by a bit of each of SKETCH further minima, which tells texts that only share a template from
+those that may be similar enough. Only the latter come into one cluster, and clusters are compared exactly:
 
 * equal sets are one node from the start, however many copies there are;
 * a cluster is dealt out in blocks, and one task holds two blocks at most;
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import components
+from larder.llm.meetings import links_by_bits
 from larder.llm.shared import settled, table
 from larder.llm.words import grams, mixed, words_of
 
 #: Minima in a collection.
 ROWS = 2
-#: Highest chance of missing a pair that is just similar enough.
+#: Highest chance of missing a pair that is just similar enough, for the tables and for the sketches.
 MISS = 1e-4
+#: Bits of a sketch.
+SKETCH = 192
+BITS = ["bits_1", "bits_2", "bits_3"]
 #: Documents in a block of a large cluster.
 BLOCK = 256
 
@@ -42,8 +48,22 @@ def collections_for(percent: int) -> int:
     return m
 
 
+def differing_bits(percent: int) -> int:
+    """Most bits in which sketches differ at this similarity, but for a chance of MISS.
+
+    A bit differs if the minima do, half of the time.
+    """
+    p, d = (1 - percent / 100) / 2, 0
+    missed = 1 - (1 - p) ** SKETCH
+    while missed > MISS:
+        d += 1
+        missed -= comb(SKETCH, d) * p**d * (1 - p) ** (SKETCH - d)
+    return d
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], shingle: int, m: int) -> Iterator[pa.RecordBatch]:
     odd = np.random.default_rng(7).integers(1, 2**63, m * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    more = np.random.default_rng(8).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     left, right = np.triu_indices(m, 1)
     for batch in batches:
         for words in words_of(batch.column("text"), lower=True):
@@ -54,21 +74,25 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle: int, m: int) -> Iterat
                 own = np.unique(code[first[i] : first[i + 1]])
                 distinct[i], whole[i] = len(own), mixed(own ^ np.uint64(0x51ED270B)).sum()
             full = np.flatnonzero(distinct)
-            keys = np.zeros((len(full), len(left)), np.uint64)
+            keys, bits = np.zeros((len(full), len(left)), np.uint64), np.zeros((n, SKETCH), bool)
             if len(full):
                 least = [np.minimum.reduceat(code * a, first[full]) for a in odd]
+                for i, a in enumerate(more):
+                    bits[full, i] = mixed(np.minimum.reduceat(code * a, first[full])) & np.uint64(1)
                 held = [sum(mixed(least[c * ROWS + r] + np.uint64(r)) for r in range(ROWS)) for c in range(m)]
                 for t, (a, b) in enumerate(zip(left, right, strict=True)):
                     keys[:, t] = mixed(held[a] * np.uint64(3) + mixed(held[b] + np.uint64(t)))
+            sketch = np.packbits(bits, axis=1).view(np.int64)
             width = np.where(distinct > 0, len(left), 0)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(words.row, n),
                     pa.array(distinct),
                     pa.array(whole.view(np.int64)),
+                    *(pa.array(np.ascontiguousarray(half)) for half in sketch.T),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(width)]), pa.int32()), pa.array(keys.ravel().view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "whole", "keys"],
+                ["doc_id", "n_shingles", "whole", *BITS, "keys"],
             )
 
 
@@ -123,14 +147,13 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     """
     m = collections_for(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = settled(docs.mapInArrow(partial(_sketches, shingle=shingle, m=m), "doc_id long, n_shingles long, whole long, keys array<long>"))
+    sketches = settled(docs.mapInArrow(partial(_sketches, shingle=shingle, m=m), "doc_id long, n_shingles long, whole long, bits_1 long, bits_2 long, bits_3 long, keys array<long>"))
     able = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = able.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = able.join(same.where("first < last"), ["whole", "n_shingles"]).where("doc_id != first").select("doc_id", "first")
 
-    keys = able.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    near = components(keys.join(shared, "key").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    keys = able.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(F.explode("keys").alias("key"), F.lit(True).alias("asks"), "doc_id", *BITS)
+    near = components(links_by_bits(keys, BITS, differing_bits(percent)))
 
     cluster = near.union(near.select("root", "root").distinct())
     blocks = cluster.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

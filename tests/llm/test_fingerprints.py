@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from larder.llm import fingerprints
+from larder.llm import fingerprints, meetings
 from larder.llm.fingerprints import Plan, near_fingerprints
 
 
@@ -61,7 +61,7 @@ def crowded_prints():
 @pytest.mark.parametrize(("parts", "block"), [(4, 10**6), (4, 100), (2, 10**6), (None, 300)])
 def test_links_of_crowded_values(spark, monkeypatch, parts, block):
     prints = crowded_prints()
-    monkeypatch.setattr(fingerprints, "BLOCK", block)
+    monkeypatch.setattr(meetings, "BLOCK", block)
     monkeypatch.setattr(fingerprints, "fingerprint", lambda text, shingle: int(text))
     df = spark.createDataFrame([(d, str(p), 1) for d, p in prints.items()], "doc_id long, text string, print int")
     found = {r.doc_id: r.component_id for r in near_fingerprints(df, parts=parts).collect()}

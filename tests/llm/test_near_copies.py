@@ -85,6 +85,30 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 101)}, 200: 150, 300: 150}
 
 
+def test_components_around_hubs(spark):
+    """Two nodes with thousands of neighbours each, one of them the largest of its group."""
+    edges = [(10, 100 + i) for i in range(3000)] + [(9_999_999, 20_000 + i) for i in range(3000)] + [(20_005, 30_000)]
+    found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {**{100 + i: 10 for i in range(3000)}, **{20_000 + i: 20_000 for i in range(1, 3000)}, 9_999_999: 20_000, 30_000: 20_000}
+
+
+def test_only_likely_copies_are_compared_in_full(spark, monkeypatch):
+    """Pages that share a template of half their words meet, but their texts stay where they are."""
+    rng = random.Random(1)
+    page = lambda: " ".join([f"t{i}" for i in range(100)] + [f"w{rng.randrange(50_000)}" for _ in range(100)])
+    rows = [(i, page()) for i in range(1500)] + [(5000, "x"), (5001, "a b c d e f g"), (5002, "a b c d e f g h")]
+    sent = spark.sparkContext.accumulator(0)
+    compare = near_copies._links
+
+    def counting(block, *args):
+        sent.add(block.num_rows)
+        return compare(block, *args)
+
+    monkeypatch.setattr(near_copies, "_links", counting)
+    out = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert {r.doc_id for r in out if not r.kept} == {5002} and sent.value <= 30
+
+
 def test_word_codes_depend_on_the_word_only():
     texts = pa.array(["skipped", None, "Abba baab\x0cabba", "", "é  É\nabba "]).slice(1)
     (words,) = words_of(texts, lower=True)
