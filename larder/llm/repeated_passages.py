@@ -2,11 +2,14 @@
 
 A suffix tree of the whole corpus fits no machine, so it is built in parts. Every window of WINDOW words
 holds an anchor: the three words in it whose code is smallest. Equal windows have equal anchors, so only
-suffixes at anchors are needed. Each takes along a 64-bit code of every window around its anchor, and suffixes
-are dealt out by the anchor, which is their prefix. One prefix makes one subtree, read in the order of
-doc_id and kept as its inner nodes at depth WINDOW: a window is a repeat when its node was first reached
-from a smaller doc_id. A subtree's size follows the different windows below its prefix, not the number of
-documents that hold them, and repeats within a task are settled there before anything is shuffled.
+suffixes at anchors are needed, with a 64-bit code of every window around them. Suffixes are dealt out by prefix.
+The prefix is the anchor; where more than LIMIT windows share one, it is lengthened to the whole window, so that a
+phrase that stands in very many surroundings is spread over all tasks.
+
+One prefix makes one subtree. Of it, only the inner nodes at depth WINDOW matter, so these are all that is kept, in
+a table by their code, without the edges above them. Suffixes are read in the order of doc_id: a window is a repeat
+when its node was first reached from a smaller one. A subtree's size follows the different windows below its prefix,
+not the number of documents that hold them, and repeats within a task are settled there before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from larder.llm.words import Words, mixed, packed, run_codes, words_of
 
 #: Words in an anchor.
 ANCHOR = 3
+#: Windows below one anchor from which on its prefix is lengthened.
+LIMIT = 2_000_000
+#: Windows with one anchor that a task has to hold before it counts them. A group can outgrow LIMIT by that many a task.
+LEAST = 4
 
 
 def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,11 +54,36 @@ def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return least[start], start, np.flatnonzero(closes) + window, text[start]
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """How many windows of this task lie below each prefix."""
+    prefixes, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for words in words_of(batch.column("text")):
+            prefix, start, end, _ = _anchored(words, window)
+            prefixes.append((prefix >> np.uint64(32)).astype(np.uint32))
+            sizes.append(end - start - window + 1)
+    prefix, place = np.unique(np.concatenate(prefixes), return_inverse=True)
+    count = np.bincount(place, np.concatenate(sizes), len(prefix)).astype(np.int64)
+    often = count >= LEAST
+    yield pa.RecordBatch.from_arrays([pa.array(prefix[often].astype(np.int64)), pa.array(count[often])], ["prefix", "n"])
+
+
+def _lengthened(crowded: np.ndarray, code: np.ndarray, window: int, prefix: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of windows, those below a crowded prefix cut into single windows, each its own prefix."""
+    cut = np.isin(prefix >> np.uint64(32), crowded)
+    if not cut.any():
+        return prefix, start, end, text
+    size = (end - start - window + 1)[cut]
+    single = np.arange(size.sum()) + np.repeat(start[cut] - np.cumsum(size) + size, size)
+    own = run_codes(code, single, single + window)
+    return np.append(prefix[~cut], own), np.append(start[~cut], single), np.append(end[~cut], single + window), np.append(text[~cut], np.repeat(text[cut], size))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for words in words_of(batch.column("text")):
-            prefix, start, end, text = _anchored(words, window)
+            prefix, start, end, text = _lengthened(crowded, words.code, window, *_anchored(words, window))
             doc = ids[words.row + text]
             if not len(doc):
                 continue
@@ -132,8 +164,12 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     of one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    suffixes = docs.where("doc_id IS NOT NULL").mapInArrow(
-        partial(_suffixes, window=window), "place long, doc_id long, known int, windows binary"
+    known = docs.where("doc_id IS NOT NULL")
+    counts = known.mapInArrow(partial(_counts, window=window), "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
+    # at most one prefix in LIMIT windows is crowded, so this list is small however large the input is
+    crowded = np.array([r.prefix for r in counts.where(F.col("n") > LIMIT).collect()], np.uint64)
+    suffixes = known.mapInArrow(
+        partial(_suffixes, window=window, crowded=crowded), "place long, doc_id long, known int, windows binary"
     )
     spans = (
         suffixes.repartition(F.shiftright("place", 32))

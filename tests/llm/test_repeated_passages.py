@@ -7,6 +7,9 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import repeated_passages
@@ -27,7 +30,9 @@ def brute_force(rows, window=13):
     return out
 
 
-def test_made_up_texts_with_shared_passages(spark):
+@pytest.mark.parametrize("limit", [10**6, 20, 0])
+def test_made_up_texts_with_shared_passages(spark, monkeypatch, limit):
+    monkeypatch.setattr(repeated_passages, "LIMIT", limit)
     rng = random.Random(5)
     word = lambda: f"ü{rng.randint(0, 40)}"
     passages = [[word() for _ in range(rng.choice([5, 12, 13, 14, 40]))] for _ in range(20)]
@@ -61,3 +66,14 @@ def test_one_template_with_a_different_word_in_each_text(spark):
     text = F.format_string("dear customer your order %d left our store today and will reach you within three days", "id")
     docs = spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     assert repeated_passages.without_repeated_passages(docs).where("n_removed > 0").count() == 0
+
+
+def test_a_phrase_in_many_surroundings_is_spread():
+    """All windows around a common phrase share its anchor, until its prefix is lengthened."""
+    rng = random.Random(3)
+    text = " ".join(w for _ in range(400) for w in (*(f"w{rng.randrange(10**6)}" for _ in range(2)), "to", "be", "or", "not", "to", "be", "that", "is"))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["doc_id", "text"])
+    (counted,) = repeated_passages._counts([batch], 13)
+    crowded = counted.column("prefix").to_numpy()[counted.column("n").to_numpy() > 100].astype(np.uint64)
+    most = lambda held: max(np.unique(np.concatenate([b.column("place").to_numpy() >> 32 for b in repeated_passages._suffixes([batch], 13, held)]), return_counts=True)[1])
+    assert len(crowded) > 0 and most(np.zeros(0, np.uint64)) > 50 and most(crowded) < 20
