@@ -182,6 +182,7 @@ def without_repeated_lines(docs: DataFrame, edit_words: int = 10) -> DataFrame:
     taken for copies of one document. Columns of `docs` named lines_before or lines_removed are replaced.
     """
     docs = docs.drop("lines_before", "lines_removed")
+    free = "_gone" + "_" * max(map(len, docs.columns))  # no column of `docs` has this name
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     halves = keyed.mapInArrow(partial(_counted, edit_words=edit_words, counted=COUNTED), "key long, whole long").distinct()
     crowded = halves.groupBy("key").count().where(F.col("count") >= CROWD // COUNTED).select("key").toArrow()
@@ -191,14 +192,14 @@ def without_repeated_lines(docs: DataFrame, edit_words: int = 10) -> DataFrame:
         .repartition("key")
         .sortWithinPartitions("key", "doc_id", "place")
         .mapInArrow(_repeats, "doc_id long, line int")
-        .groupBy(F.col("doc_id").alias("_gone_from"))
-        .agg(F.collect_set("line").alias("_gone"))
+        .groupBy(F.col("doc_id").alias(f"{free}_from"))
+        .agg(F.collect_set("line").alias(free))
     )
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = docs.join(gone, docs["doc_id"] == gone["_gone_from"], "left").withColumns(
-        {"lines_before": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "lines_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"), "text": text}
+    left = F.filter(lines, lambda _, i: ~F.array_contains(free, i))
+    text = F.when(F.col(free).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    out = docs.join(gone, docs["doc_id"] == gone[f"{free}_from"], "left").withColumns(
+        {"lines_before": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "lines_removed": F.coalesce(F.size(free), F.lit(0)).cast("long"), "text": text}
     )
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

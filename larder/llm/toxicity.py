@@ -12,6 +12,7 @@ full, and so do compounds.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ SAMPLE = 2000
 #: Share of unlabelled texts with a feature that must be toxic by the class prior, and the log-likelihood
 #: ratio that the feature must reach: by chance, about one in ten thousand does.
 TELLING, SIGNIFICANT = 0.5, 15.0
+#: Minima by which near copies in the training sample are told.
+MINIMA = 24
 
 
 class Model(NamedTuple):
@@ -62,15 +65,22 @@ def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def without_copies(texts: pa.Array) -> pa.Array:
-    """Texts but for near copies of earlier ones, whose every word would pass for a telling one."""
-    odd, seen, keep = np.random.default_rng(3).integers(1, 2**63, 24, dtype=np.uint64) * np.uint64(2) + np.uint64(1), set(), []
+    """Texts but for near copies of earlier ones, whose every word would pass for a telling one.
+
+    A copy shares at least half of its MINIMA with one earlier text; texts without words are copies of each other.
+    """
+    odd = np.random.default_rng(3).integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    holders: dict[tuple[int, int], list[int]] = {}
+    keep: list[bool] = []
     for words in words_of(texts, lower=True):
         code, first = grams(words, 3)
         for i in range(len(first) - 1):
             own = code[first[i] : first[i + 1]]
-            least = {(k, int((own * a).min())) for k, a in enumerate(odd)} if len(own) else {(0, 0)}
-            keep.append(not least & seen)
-            seen |= least
+            least = [(k, int((own * a).min()) if len(own) else -1) for k, a in enumerate(odd)]
+            shared = Counter(earlier for minimum in least for earlier in holders.get(minimum, ()))
+            keep.append(max(shared.values(), default=0) < MINIMA // 2)
+            for minimum in least if keep[-1] else ():
+                holders.setdefault(minimum, []).append(len(keep))
     return texts.filter(pa.array(keep, pa.bool_()))
 
 

@@ -59,7 +59,7 @@ def test_lines_equal_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeated_lines, "CROWD", crowd)
     monkeypatch.setattr(repeated_lines, "COUNTED", 1)
     rows = made_up_rows()
-    docs = spark.createDataFrame([(*r, 3, 5) for r in rows], "doc_id long, text string, n_chars int, line int").repartition(6)
+    docs = spark.createDataFrame([(*r, 3, 5, 7) for r in rows], "doc_id long, text string, n_chars int, line int, _gone int").repartition(6)
     out = repeated_lines.without_repeated_lines(docs).collect()
     expected = brute_force(rows, 10)
     assert {r.doc_id: r.text for r in out} == expected

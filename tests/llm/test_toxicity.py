@@ -6,6 +6,8 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
+
 from conftest import data_root
 from larder.llm import toxicity
 
@@ -37,3 +39,11 @@ def test_odd_rows(spark):
     assert toxicity.toxicity(docs.where("false"), model).count() == 0
     nothing = toxicity.train(docs.where("false"), labels.where("false"))
     assert all(r.predicted == 0 for r in toxicity.toxicity(docs, nothing).collect())
+
+
+def test_only_near_copies_leave_the_sample():
+    rng = random.Random(2)
+    common = "as we all know"
+    texts = [f"{' '.join(f'w{rng.randint(0, 999)}' for _ in range(30))} {common} {' '.join(f'w{rng.randint(0, 999)}' for _ in range(30))}" for _ in range(50)]
+    copies = [t.replace(common, "as we all knew", 1) for t in texts[:10]] + texts[20:25]
+    assert toxicity.without_copies(pa.array(texts + copies + ["", None])).to_pylist() == [*texts, ""]
