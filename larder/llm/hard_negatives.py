@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.shared import settled
 from larder.llm.vectors import scaled, whole_vectors
 
 #: Rows in a block, and clusters of each half.
@@ -168,7 +169,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, count: int = 5, least
     one = usable(anchors).groupBy("vec_id").agg(F.min(F.struct("label", "embedding", "length")).alias("a")).select("vec_id", "a.*")
     blocks = -(-vectors.count() // ROWS) or 1
     best = _best(rows, one.withColumn("positives", F.lit(None).cast("array<long>")), blocks, count, least, scale)
-    positives = best.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("own"))
+    positives = settled(best.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("own")))
     asked = one.join(positives.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
     negatives = _best(rows, asked.withColumn("positives", F.col("own.score")), blocks, count, least, scale)
     positive = F.get("own", F.col("place").cast("int"))

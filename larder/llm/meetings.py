@@ -13,8 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.shared import settled
-
 #: Rows of one key that are compared in one task; a key with more is dealt out in blocks.
 BLOCK = 500_000
 #: Groups up to this size are compared pair by pair, many groups at once.
@@ -86,9 +84,8 @@ def links_by_bits(keys: DataFrame, columns: Sequence[str], differ: int) -> DataF
     """Links (a, b) that join the documents under each key whose bits differ in `differ` places at most.
 
     `keys` has key, doc_id, asks and the longs `columns`, which together are a document's bits. Of two documents
-    that meet, at least one has to ask.
+    that meet, at least one has to ask. The table is read twice, so it should follow quickly from a stored one.
     """
-    keys = settled(keys)
     # at most one key in BLOCK rows is crowded, so this table is small however large the input is
     crowded = keys.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     own = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.lit(0))

@@ -30,7 +30,7 @@ ANCHOR = 3
 #: Windows below one anchor from which on its prefix is lengthened.
 LIMIT = 2_000_000
 #: Windows with one anchor that a task has to hold before it counts them. A group can outgrow LIMIT by that many a task.
-LEAST = 4
+LEAST = 32
 
 
 def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
