@@ -133,19 +133,20 @@ def update_lane_days(spark: SparkSession, bronze_dir: str, out_dir: str, checkpo
     run_stream(cleaned.writeStream.foreachBatch(add), checkpoint)
 
 
-def _newest_stream(spark: SparkSession, out_dir: str) -> str:
+def newest_stream(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the stream that was started last below `out_dir`."""
     run_id = snapshots.latest_complete_run(spark, f"{out_dir}/_streams")
     return f"{out_dir}/{snapshots.run_rows(spark, f'{out_dir}/_streams', run_id).first()['table']}"
 
 
 def late_shipments(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows that came too late for their day's totals."""
-    return spark.read.parquet(f"{_newest_stream(spark, out_dir)}/late").drop("batch")
+    return spark.read.parquet(f"{newest_stream(spark, out_dir)}/late").drop("batch")
 
 
 def lane_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """Totals per (lane, ship day); `final` once no on-time row of a later run can reach the day."""
-    own = _newest_stream(spark, out_dir)
+    own = newest_stream(spark, out_dir)
     sums, final = spark.read.parquet(f"{own}/sums"), spark.read.parquet(f"{own}/final")
     closed = F.lit(_closed_before(sums))
     rest = sums.where((F.col("ship_day") >= closed) | ~F.col("open"))
