@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from larder.operators.compare import table_differences
+from larder.plans import dependencies as searched
 from larder.plans.dependencies import dependencies
 from larder.sources import lookups
 
@@ -70,6 +72,28 @@ def test_dependencies(spark):
     assert dependencies(table.limit(0), columns).count() == 0
 
 
+def test_dependencies_with_values_too_frequent_for_one_block(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(rng.randrange(3), "x" if i % 9 else None, rng.randrange(40), i // 2, str(i % 3)) for i in range(200)]
+    columns = ["a", "b", "c", "d", "e"]
+    table = spark.createDataFrame(rows, "a int, b string, c int, d int, e string")
+    monkeypatch.setattr(searched, "BLOCK", 30)
+    for coarse in (0, 20, 1000):
+        monkeypatch.setattr(searched, "COARSE", coarse)
+        assert {tuple(r) for r in dependencies(table, columns, 0.05).collect()} == _dependencies(rows, columns, 0.05)
+
+
+def test_dependencies_store_rows_once_for_each_column_at_most(spark):
+    """However many sets of columns are tried, what is stored is no multiple of their number."""
+    stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for f in files)
+    rng = random.Random(5)
+    columns = [f"c{i}" for i in range(7)]
+    table = spark.createDataFrame([tuple(rng.randrange(5) for _ in columns) for _ in range(20_000)], ", ".join(f"{c} int" for c in columns))
+    before = stored()
+    dependencies(table, columns, 0.01)
+    assert stored() - before < 2 * len(table.columns) ** 2 * 20_000
+
+
 def test_look_ups_open_few_files_and_miss_nothing(spark):
     rng = random.Random(4)
     rows = [(None if i % 50 == 0 else f"p{int(rng.paretovariate(0.5)) % 500}", f"s{min(int(rng.expovariate(0.1)), 39)}", i // 2) for i in range(20_000)]
