@@ -14,6 +14,7 @@ from larder.plans import gold, provenance, recall, trends
 from larder.plans.pipeline import KPI_COLUMNS
 from larder.plans.silver import clean_inventory, clean_shipments
 from larder.sources import keyed, records
+from larder.sources.lake import now_iso
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,26 @@ def test_recall(spark, odd_dir, ships):
             want |= {(product, source, site): (time, site in straight) for site, time in at.items() if site != source}
     got = {tuple(r[:3]): tuple(r[3:]) for r in recall.recall_trace(spark, odd_dir).collect()}
     assert got == want and any(not direct for _, direct in want.values())
+    busy = recall.trace(clean_shipments(records.shipment_records(spark, odd_dir), now_iso()), busy=3)
+    assert {tuple(r[:3]): tuple(r[3:]) for r in busy.collect()} == want
+
+
+def test_recall_of_goods_that_go_on_at_once(spark):
+    """However long a chain is, its shipments are moved between tasks once."""
+    day = dt.datetime(2025, 3, 1)
+    sites = [f"S{i:02d}" for i in range(12)]
+    # made-up shipments: all arrive in the moment they leave, and the last of the chain comes first
+    chain = [("p", a, b, day, None) for a, b in zip(sites, sites[1:])][::-1]
+    shipments = spark.createDataFrame(chain, "product_code string, origin_warehouse string, dest_warehouse string, ship_date timestamp_ntz, expected_delivery timestamp_ntz")
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup("recall"))
+    want = {("p", a, b, day, j == i + 1) for i, a in enumerate(sites) for j, b in enumerate(sites) if j > i}
+    spark.sparkContext.setJobGroup("recall", "one chain")
+    try:
+        assert {tuple(r) for r in recall.trace(shipments).collect()} == want
+        assert jobs() < len(sites)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in recall.trace(shipments, busy=1).collect()} == want
 
 
 def test_gold_rows_from_the_records_behind_them(spark, odd_dir):
