@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Rows of one key that are compared in one task; a key with more is dealt out in blocks.
 BLOCK = 500_000
+#: Groups of keys that are counted before single keys are.
+KEY_GROUPS = 1 << 14
 #: Groups up to this size are compared pair by pair, many groups at once.
 SMALL = 32
 
@@ -84,10 +86,14 @@ def links_by_bits(keys: DataFrame, columns: Sequence[str], differ: int) -> DataF
     """Links (a, b) that join the documents under each key whose bits differ in `differ` places at most.
 
     `keys` has key, doc_id, asks and the longs `columns`, which together are a document's bits. Of two documents
-    that meet, at least one has to ask. The table is read twice, so it should follow quickly from a stored one.
+    that meet, at least one has to ask. The table is read three times, so it should follow quickly from a stored one.
     """
+    # a crowded key lies in a crowded group of keys, so only keys of such groups are counted one by one
+    of_group = keys.select("key", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)).alias("of"))
+    full = of_group.groupBy("of").count().where(F.col("count") > BLOCK).select("of")
+    within = of_group.join(F.broadcast(full), "of", "left_semi")
     # at most one key in BLOCK rows is crowded, so this table is small however large the input is
-    crowded = keys.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    crowded = within.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     own = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.lit(0))
     others = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
     dealt = keys.join(F.broadcast(crowded), "key", "left").select("*", own.alias("own"), others.alias("other"))

@@ -28,6 +28,7 @@ from larder.llm.components import components
 from larder.llm.meetings import links_by_bits
 from larder.llm.shared import settled, table
 from larder.llm.words import grams, mixed, words_of
+from larder.operators.joins import lookup_join
 
 #: Minima in a collection.
 ROWS = 2
@@ -38,6 +39,8 @@ SKETCH = 192
 BITS = ["bits_1", "bits_2", "bits_3"]
 #: Documents in a block of a large cluster.
 BLOCK = 256
+#: Most ids that are sent to all tasks, so that texts of other documents need not be moved.
+MAX_BROADCAST_IDS = 3_000_000
 
 
 def collections_for(percent: int) -> int:
@@ -163,8 +166,9 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
         .select("node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select(F.col("node").alias("doc_id"), "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
+    clustered = lookup_join(docs, cluster.select(F.col("node").alias("doc_id")), ["doc_id"], "left_semi", MAX_BROADCAST_IDS)
     links = (
-        docs.join(dealt, "doc_id")
+        clustered.join(dealt, "doc_id")
         .groupBy("root", "low", "high")
         .applyInArrow(lambda block: _links(block, shingle, percent), "a long, b long")
     )
@@ -180,7 +184,8 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
 
 def without_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Rows of `docs`, of each group of near copies only the one with the smallest doc_id."""
-    return docs.join(near_copies(docs, shingle, percent).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = settled(near_copies(docs, shingle, percent).where("NOT kept").select("doc_id"))
+    return lookup_join(docs, copies, ["doc_id"], "left_anti", MAX_BROADCAST_IDS).select(docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,13 @@ def test_word_codes_depend_on_the_word_only():
     assert words.first.tolist() == [0, 0, 3, 3, 6]
     assert words.code[0] == words.code[2] == words.code[5]
     assert len(np.unique(words.code)) == 4
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_texts_that_stay_are_moved_only_if_too_many_go(spark, monkeypatch, capsys, most):
+    monkeypatch.setattr(near_copies, "MAX_BROADCAST_IDS", most)
+    rows = drifting_copies()
+    left = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    left.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (most == 0)
+    assert {r.doc_id for r in left.collect()} == {doc for doc, (_, root) in brute_force(rows, 3, 85).items() if doc == root}
